@@ -86,7 +86,8 @@ def size_bucket_position(size: Column | str) -> Column:
 
 def bucket_label_position(label: Column | str) -> Column:
     """1-based place of a bucket label in report order, NULL for an unknown label."""
-    return F.array_position(F.array(*[F.lit(x) for x in SIZE_BUCKET_LABELS]), _col(label)).cast("int")
+    place = F.array_position(F.array(*[F.lit(x) for x in SIZE_BUCKET_LABELS]), _col(label))
+    return F.nullif(place, F.lit(0)).cast("int")
 
 
 def weekend_label(dow: Column | str) -> Column:
