@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlens.operators.heavy_hitters import frequent_keys
 from cartlens.operators.pairs import pair_counts
 from cartlens.operators.ranking import rank_all, top_k_per_group
+from cartlens.operators.reshape import matrix_to_long, pivot_matrix
 from cartlens.plans.pairs import approx_top_product_pairs, product_pairs
 from cartlens.sources.tables import read_table
 
@@ -122,3 +123,24 @@ def test_approx_top_pairs_agree_with_exact_when_summary_fits(spark, small_folder
         (r.product_id_1, r.product_id_2, r.co_occurrence) for r in exact
     ]
     assert all(r.error_bound == 0 for r in approx)
+
+
+def test_pivot_keeps_names_with_dots_quotes_and_backticks(spark, tmp_path):
+    # Made-up product names with characters that Spark would otherwise parse.
+    rows = [
+        ("Cola, 8.5 oz", "Chips `Salt`", 3),
+        ("Cola, 8.5 oz", 'Dip "Hot"', 2),
+        ("Bread", "Chips `Salt`", 1),
+        ("Bread", "Chips `Salt`", 4),
+    ]
+    long = spark.createDataFrame(rows, "product_name_1 string, product_name_2 string, co_occurrence long")
+    wide = pivot_matrix(long, "product_name_1", "product_name_2", "co_occurrence")
+    wide.write.parquet(str(tmp_path / "wide"))
+    got = {r["product_name_1"]: r.asDict() for r in spark.read.parquet(str(tmp_path / "wide")).collect()}
+    assert got["Cola, 8.5 oz"]["Chips `Salt`"] == 3
+    assert got["Cola, 8.5 oz"]['Dip "Hot"'] == 2
+    assert got["Bread"]["Chips `Salt`"] == 5
+    assert got["Bread"]['Dip "Hot"'] == 0
+    back = matrix_to_long(wide, "product_name_1", "product_name_2", "co_occurrence")
+    assert back.count() == 4
+    assert back.agg(F.sum("co_occurrence")).first()[0] == 10
