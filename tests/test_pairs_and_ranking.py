@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators.heavy_hitters import frequent_keys
-from cartlens.operators.pairs import pair_counts
+from cartlens.operators.pairs import basket_items, category_pair_counts, pair_counts, top_pairs
 from cartlens.operators.ranking import rank_all, top_k_per_group
 from cartlens.operators.reshape import matrix_to_long, pivot_matrix
 from cartlens.plans.pairs import approx_top_product_pairs, product_pairs
@@ -144,3 +144,67 @@ def test_pivot_keeps_names_with_dots_quotes_and_backticks(spark, tmp_path):
     back = matrix_to_long(wide, "product_name_1", "product_name_2", "co_occurrence")
     assert back.count() == 4
     assert back.agg(F.sum("co_occurrence")).first()[0] == 10
+
+
+def brute_force_top(lines, k):
+    counts = brute_force_pairs(lines)
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))
+    return [(a, b, n) for (a, b), n in ranked[:k]]
+
+
+def skewed_lines(seed, orders=200, products=40):
+    """Baskets where product 1 sits in most orders and popularity falls off fast."""
+    rng = random.Random(seed)
+    lines = []
+    for o in range(orders):
+        basket = [1] if rng.random() < 0.8 else []
+        basket += [min(int(rng.paretovariate(1.2)), products) for _ in range(rng.randint(0, 8))]
+        for pos, product in enumerate(basket, start=1):
+            lines.append((o, product, pos, 0))
+            if rng.random() < 0.05:
+                lines.append((o, product, pos, 0))
+    return lines
+
+
+@pytest.mark.parametrize("seed_items", [1, 2, 3, 64])
+@pytest.mark.parametrize("seed", [3, 4])
+def test_pruned_top_pairs_are_exact(spark, seed, seed_items):
+    lines = skewed_lines(seed)
+    df = spark.createDataFrame(lines, LINE_SCHEMA)
+    for k in (1, 5, 20):
+        got = top_pairs(df, "order_id", "product_id", k, seed_items=seed_items)
+        rows = [(r.product_id_1, r.product_id_2, r.co_occurrence) for r in got.collect()]
+        assert sorted(rows, key=lambda t: (-t[2], t[0], t[1])) == brute_force_top(lines, k)
+
+
+def test_pruned_top_pairs_on_random_lines(spark):
+    lines = random_lines(5)
+    df = spark.createDataFrame(lines, LINE_SCHEMA)
+    got = top_pairs(df, "order_id", "product_id", 10, seed_items=3)
+    rows = [(r.product_id_1, r.product_id_2, r.co_occurrence) for r in got.collect()]
+    assert sorted(rows, key=lambda t: (-t[2], t[0], t[1])) == brute_force_top(lines, 10)
+
+
+def test_category_pairs_match_line_pairs(spark):
+    rng = random.Random(9)
+    category = {p: rng.choice(["a", "b", "c", None]) for p in range(1, 16)}
+    lines = random_lines(6)
+    expected = Counter()
+    by_order = {}
+    for order_id, product_id, *_ in lines:
+        if product_id is not None:
+            by_order.setdefault(order_id, []).append(product_id)
+    for items in by_order.values():
+        for x, y in itertools.combinations(items, 2):
+            if x != y:
+                cx, cy = category[x], category[y]
+                key = tuple(sorted([cx, cy], key=lambda c: (c is None, c or "")))
+                expected[key] += 1
+    df = spark.createDataFrame(lines, LINE_SCHEMA)
+    cats = spark.createDataFrame(list(category.items()), "product_id long, category string")
+    items = basket_items(df, "order_id", "product_id").join(cats, "product_id", "left")
+    got = {
+        (r.category_1, r.category_2): r.co_occurrence
+        for r in category_pair_counts(items, "order_id", "category").collect()
+    }
+    assert got == dict(expected)
