@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.cleaning import missing_cell_summary
-from cartlens.plans import audits, baskets, departments, orders, pairs, prepare, summary
+from cartlens.plans import audits, baskets, departments, orders, pairs, prepare, repeats, summary
 from cartlens.sources.storage import new_output_folder, write_table
 from cartlens.sources.tables import load_tables
 
@@ -316,11 +316,38 @@ def department_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.department_pair_affinity(t.order_lines, t.products, t.departments)
 
 
+def aisle_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return pairs.aisle_pair_affinity(t.order_lines, t.products, t.aisles)
+
+
 def approx_top_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return pairs.approx_top_product_pairs(t.order_lines, t.products)
 
 
+# Repeat purchases ---------------------------------------------------------
+
+
+def reorder_rate_by_gap(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return repeats.reorder_rate_by_gap(t.shop_orders, t.order_lines)
+
+
+def product_reorder_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return repeats.product_reorder_rate(t.order_lines, t.products)
+
+
+def first_in_cart_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return repeats.first_in_cart_share(t.order_lines, t.products, t.departments)
+
+
+def customer_reorder_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return repeats.customer_reorder_interval(load_tables(spark, folder).shop_orders)
+
+
 # Audits -------------------------------------------------------------------
 
 
