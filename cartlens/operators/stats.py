@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sample Pearson correlation of every ordered pair of ``cols``.
 

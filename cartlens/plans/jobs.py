@@ -344,6 +344,16 @@ def first_in_cart_share(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.first_in_cart_share(t.order_lines, t.products, t.departments)
 
 
+def reorder_rate_by_order_number(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return repeats.reorder_rate_by_order_number(t.shop_orders, t.order_lines)
+
+
+def basket_department_span(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return repeats.basket_department_span(t.order_lines, t.products, t.departments)
+
+
 def customer_reorder_interval(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.customer_reorder_interval(load_tables(spark, folder).shop_orders)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numeric import ratio
+from cartlens.operators.shares import share_of_total
 from cartlens.plans.prepare import (
     CATALOG_CTE,
     CLEAN_ORDERS_CTE,
@@ -71,7 +72,8 @@ def first_in_cart_share(
     Lines of unknown products (or products without a known department) fall
     under a NULL department, as in the cart-position mix.
     """
-    counts = product_line_counts(order_lines.withColumn("_first", F.col("add_to_cart_order") == 1), "_first")
+    marked = order_lines.withColumn("_first", F.col("add_to_cart_order") == 1)
+    counts = product_line_counts(marked, "_first")
     named = counts.join(product_departments(products, departments), "product_id", "left")
     per_dept = named.groupBy("department").agg(
         F.sum("lines").cast("long").alias("line_count"),
@@ -97,6 +99,40 @@ def customer_reorder_interval(shop_orders: DataFrame) -> DataFrame:
     )
 
 
+def reorder_rate_by_order_number(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Share of repeat lines among lines of cleaned orders, per the customer's order number.
+
+    Shows how repeat buying grows with a customer's history. Lines are reduced
+    to one row per order before the join, as in ``reorder_rate_by_gap``.
+    """
+    joined = clean_orders(shop_orders).join(basket_line_counts(order_lines), "order_id")
+    counts = joined.groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("line_count").cast("long").alias("line_count"),
+        F.sum("reordered_lines").cast("long").alias("reordered_lines"),
+    )
+    return counts.withColumn("reorder_rate", ratio(F.col("reordered_lines"), F.col("line_count")))
+
+
+def basket_department_span(
+    order_lines: DataFrame, products: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """How many orders span each number of distinct known department names, and their share.
+
+    Counted over every order in the lines; an order whose products have no
+    known department spans 0. Lines are first reduced to (order, department)
+    rows, which combine map-side, so a huge order costs one row per department
+    per task.
+    """
+    counts = product_line_counts(order_lines.select("order_id", "product_id"), "order_id")
+    named = counts.join(product_departments(products, departments), "product_id", "left")
+    per_order = named.groupBy("order_id").agg(
+        F.count_distinct("department").alias("departments_in_basket")
+    )
+    spans = per_order.groupBy("departments_in_basket").agg(F.count(F.lit(1)).alias("order_count"))
+    return share_of_total(spans, "order_count", "share")
+
+
 REORDER_RATE_BY_GAP_SQL = f"""WITH {CLEAN_ORDERS_CTE}
 SELECT days_since_prior_order, count(*) AS line_count,
     CAST(count(*) FILTER (WHERE l.reordered = 1) AS BIGINT) AS reordered_lines,
@@ -126,3 +162,23 @@ SELECT user_id, count(*) AS order_count,
     avg(days_since_prior_order) AS mean_days_between_orders,
     median(days_since_prior_order) AS median_days_between_orders
 FROM cleaned GROUP BY user_id"""
+
+REORDER_RATE_BY_ORDER_NUMBER_SQL = f"""WITH {CLEAN_ORDERS_CTE},
+sizes AS (
+    SELECT order_id, count(*) AS n, count(*) FILTER (WHERE reordered = 1) AS r
+    FROM order_lines GROUP BY order_id
+)
+SELECT order_number, count(*) AS order_count, CAST(sum(n) AS BIGINT) AS line_count,
+    CAST(sum(r) AS BIGINT) AS reordered_lines, sum(r) / sum(n) AS reorder_rate
+FROM cleaned JOIN sizes USING (order_id)
+GROUP BY order_number"""
+
+BASKET_DEPARTMENT_SPAN_SQL = f"""WITH {CATALOG_CTE},
+spans AS (
+    SELECT l.order_id, count(DISTINCT p.department) AS departments_in_basket
+    FROM order_lines l LEFT JOIN catalog p ON l.product_id = p.product_id
+    GROUP BY l.order_id
+)
+SELECT departments_in_basket, count(*) AS order_count,
+    count(*) / sum(count(*)) OVER () AS share
+FROM spans GROUP BY departments_in_basket"""
