@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.sources.storage import shared_folder
+
 # Ship this module's functions to Python workers by value, so executors need
 # pandas but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,7 +72,10 @@ def frequent_keys(
     summaries = rows.mapInPandas(
         lambda it: _fold(it, keys, weight_col, capacity), schema=schema
     )
-    totals = summaries.groupBy("_kind", *keys).agg(F.sum(weight_col).alias("_total"))
+    # At most tasks x (capacity + 1) rows. Checkpointed to the shared folder so
+    # that the summaries are built once, not again for the error bound.
+    shared_folder(df.sparkSession)
+    totals = summaries.groupBy("_kind", *keys).agg(F.sum(weight_col).alias("_total")).checkpoint()
     bound = totals.where(F.col("_kind") == 1).agg(F.sum("_total")).scalar()
     return totals.where(F.col("_kind") == 0).select(
         *keys,
