@@ -120,13 +120,16 @@ def basket_department_span(
     """How many orders span each number of distinct known department names, and their share.
 
     Counted over every order in the lines; an order whose products have no
-    known department spans 0. Lines are first reduced to (order, department)
-    rows, which combine map-side, so a huge order costs one row per department
-    per task.
+    known department spans 0. Lines are first reduced to (order, product)
+    rows, which combine map-side, so a huge order is bounded by the catalogue
+    before it reaches one task.
     """
     counts = product_line_counts(order_lines.select("order_id", "product_id"), "order_id")
     named = counts.join(product_departments(products, departments), "product_id", "left")
-    per_order = named.groupBy("order_id").agg(
+    # One row per (order, product) now, so an order has at most as many rows
+    # as the catalogue has products; hashed by order once, the distinct count's
+    # two aggregation levels need no further shuffle.
+    per_order = named.repartition("order_id").groupBy("order_id").agg(
         F.count_distinct("department").alias("departments_in_basket")
     )
     spans = per_order.groupBy("departments_in_basket").agg(F.count(F.lit(1)).alias("order_count"))
