@@ -208,3 +208,17 @@ def test_category_pairs_match_line_pairs(spark):
         for r in category_pair_counts(items, "order_id", "category").collect()
     }
     assert got == dict(expected)
+
+
+def test_category_pairs_shuffle_lines_by_basket_once(spark, capsys):
+    df = spark.createDataFrame(random_lines(10), LINE_SCHEMA)
+    cats = spark.createDataFrame(
+        [(p, "c%d" % (p % 3)) for p in range(1, 16)], "product_id long, category string"
+    )
+    items = basket_items(df, "order_id", "product_id").join(cats, "product_id", "left")
+    category_pair_counts(items, "order_id", "category").explain()
+    plan = capsys.readouterr().out
+    # Lines are hashed by (basket, item) for their copies, then by basket once;
+    # the per-category totals are not shuffled again before the per-basket list.
+    assert plan.count("hashpartitioning(order_id") == 2
+    assert "hashpartitioning(order_id#" in plan and "REPARTITION_BY_COL" in plan
