@@ -1,0 +1,42 @@
+"""Connected components of a large graph by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlens.sources.storage import new_output_folder, write_table
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie every node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie every node's larger neighbours to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    larger = both.where("v > u").join(least, "u")
+    return larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b) but the smallest of each component.
+
+    A component is named by its smallest node. Links of a node to itself are ignored.
+    Each round is written to the shared folder; there are about as many rounds as the
+    logarithm of the longest chain.
+    """
+    spark = links.sparkSession
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = write_table(edges.distinct(), new_output_folder(spark, "edges"))
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before or not state[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = state
+        edges = write_table(_small_star(_large_star(edges)), new_output_folder(spark, "edges"))

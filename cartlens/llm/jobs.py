@@ -10,10 +10,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.llm import packing, quality
+from cartlens.llm import (
+    contamination,
+    language_model,
+    packing,
+    passages,
+    private,
+    quality,
+    secrets,
+    token_counts,
+)
+from cartlens.llm.near_duplicates import near_duplicate_groups
 from cartlens.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_file() -> str:
@@ -36,3 +47,46 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_documents(
         corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels")
     )
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credential-like word of every document, with the verdict on it."""
+    return secrets.scan_secrets(corpus_table(spark, folder, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages that occur earlier in the corpus."""
+    return passages.remove_repeated_passages(corpus_table(spark, folder, "documents"))
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every paragraph of every document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], TOKEN_RANKS)
+    return token_counts.count_section_tokens(corpus_table(spark, folder, "documents"), ranks)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data lies in every document."""
+    spans = private.personal_data_spans(corpus_table(spark, folder, "documents"))
+    return private.personal_data_digests(spans)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurs in the benchmark, and in which items."""
+    return contamination.contamination_digests(
+        contamination.find_contamination(
+            corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark")
+        )
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates, on four-word shingles, of every document."""
+    return near_duplicate_groups(
+        corpus_table(spark, folder, "documents"), shingle_words=4
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model trained on six in seven of them."""
+    return language_model.score_documents(corpus_table(spark, folder, "documents"))

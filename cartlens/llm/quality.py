@@ -132,16 +132,8 @@ def bucket_weights(
     return np.log((good + prior * share) / ((good.sum() + prior) * share))
 
 
-def score_documents(
-    documents: DataFrame, weights: np.ndarray, least_score: float = LEAST_SCORE
-) -> DataFrame:
-    """Counting rules, score and verdict of every document (doc_id, text).
-
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    score, base_failed (fewer than 50 words, or over half of them in repeated
-    three-word windows) and kept. A missing or empty text has no words, scores 0
-    and fails. Equal rows are judged alike; other columns are ignored.
-    """
+def quality_of(text: Column, weights: np.ndarray, least_score: float = LEAST_SCORE) -> Column:
+    """Measures, score and verdict of a text, as one struct."""
     listed = ",".join(f"{w:.5f}" for w in weights)
     # A foldable expression: Spark turns it into one constant array.
     table = F.split(F.lit(listed), ",").cast("array<double>")
@@ -150,38 +142,48 @@ def score_documents(
         return bind(
             hashes_of(words),
             lambda h: F.struct(
-                F.size(h).cast("long").alias("n_words"),
-                F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                repeated_words(h).alias("n_repeat_words"),
+                F.size(h).cast("long").alias("n"),
+                F.length(F.array_join(words, "")).cast("long").alias("chars"),
+                repeated_words(h).alias("repeated"),
                 F.aggregate(
                     buckets_of(h, len(weights)), F.lit(0.0), lambda total, b: total + F.get(table, b)
                 ).alias("total"),
             ),
         )
 
-    text = F.col("text")
-    rows = documents.select(
-        F.col("doc_id").cast("long"),
-        bind(words_of(text), measured).alias("m"),
-        F.coalesce(F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
-        duplicate_lines(text).cast("long").alias("n_dup_lines"),
-    )
-    n, repeated = F.col("m.n_words"), F.col("m.n_repeat_words")
-    failed = (n < LEAST_WORDS) | (100 * repeated > 50 * n)
-    score = F.col("m.total") / F.greatest(2 * n - 1, F.lit(1))
-    return rows.select(
-        "doc_id",
-        n,
-        F.col("m.word_chars"),
-        "n_symbols",
-        "n_dup_lines",
-        repeated,
-        score.alias("score"),
-        failed.alias("base_failed"),
-        (~failed & (score >= least_score)).alias("kept"),
-    )
+    def judged(m: Column) -> Column:
+        failed = (m["n"] < LEAST_WORDS) | (100 * m["repeated"] > 50 * m["n"])
+        score = m["total"] / F.greatest(2 * m["n"] - 1, F.lit(1))
+        return F.struct(
+            m["n"].alias("n_words"),
+            m["chars"].alias("word_chars"),
+            F.coalesce(F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
+            duplicate_lines(text).cast("long").alias("n_dup_lines"),
+            m["repeated"].alias("n_repeat_words"),
+            score.alias("score"),
+            failed.alias("base_failed"),
+            (~failed & (score >= least_score)).alias("kept"),
+        )
+
+    return bind(bind(words_of(text), measured), judged)
 
 
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit the bucket weights on ``documents`` and ``labels`` and judge every document."""
-    return score_documents(documents, bucket_weights(documents, trusted_documents(labels)))
+    """Fit the bucket weights on ``documents`` and ``labels`` and judge every document.
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    score, base_failed (fewer than 50 words, or over half of them in repeated
+    three-word windows) and kept. A missing or empty text has no words, scores 0
+    and fails. Equal rows are judged alike; other columns are ignored.
+    """
+    weights = bucket_weights(documents, trusted_documents(labels))
+    judged = documents.select(
+        F.col("doc_id").cast("long"), quality_of(F.col("text"), weights).alias("quality")
+    )
+    return judged.select("doc_id", "quality.*")
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that :func:`judge_documents` keeps, with all their columns."""
+    weights = bucket_weights(documents, trusted_documents(labels))
+    return documents.where(quality_of(F.col("text"), weights)["kept"])

@@ -12,7 +12,7 @@ import numpy as np
 import xxhash
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK = 1024
+_CHUNK = 256
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -52,8 +52,4 @@ def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 def shared_count(a: np.ndarray, b: np.ndarray) -> int:
     """Size of the intersection of two sorted distinct arrays."""
-    if len(a) > len(b):
-        a, b = b, a
-    at = np.searchsorted(b, a)
-    at[at == len(b)] = 0
-    return int(np.count_nonzero(b[at] == a)) if len(b) else 0
+    return len(np.intersect1d(a, b, assume_unique=True))
