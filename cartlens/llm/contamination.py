@@ -221,15 +221,15 @@ def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
 
 def decontaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` with every benchmark phrase cut out of ``text``; other columns unchanged."""
-    for phrases in _phrase_blocks(benchmark):
 
-        @F.pandas_udf("string")
-        def clean(texts: pd.Series, phrases=phrases) -> pd.Series:
+    def cleaner(phrases):
+        def clean(texts: pd.Series) -> pd.Series:
             found = [x for shard in _shards(list(texts)) for x in search_texts(shard, phrases.value)]
-            return pd.Series(
-                [cut_words(t, spans) if spans else t for t, (_, spans, _) in zip(texts, found)],
-                dtype=object,
-            )
+            cut = [cut_words(t, spans) if spans else t for t, (_, spans, _) in zip(texts, found)]
+            return pd.Series(cut, dtype=object)
+
+        return F.pandas_udf(clean, "string")
 
-        documents = documents.withColumn("text", clean("text"))
+    for phrases in _phrase_blocks(benchmark):
+        documents = documents.withColumn("text", cleaner(phrases)("text"))
     return documents
