@@ -12,7 +12,7 @@ test; pairs between components that share a band are then all compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import comb
 
@@ -34,7 +34,7 @@ BATCH = 32
 #: Chance that a batch test drops a pair that is similar enough.
 MISS = 1e-6
 #: Members of a band that one task compares with as many others.
-TILE = 2048
+TILE = 512
 
 
 def least_matches(length: int = BANDS * BAND_ROWS, batch: int = BATCH) -> list[tuple[int, int]]:
@@ -64,6 +64,12 @@ def similar_signatures(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return passed
 
 
+def similar_sets(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two full shingle sets are similar enough."""
+    shared = shared_count(one, other)
+    return 100 * shared >= LEAST_PERCENT * (len(one) + len(other) - shared)
+
+
 def _table(signatures: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint32).reshape(len(signatures), -1)
 
@@ -89,7 +95,7 @@ def shingled_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _band_members(classes: DataFrame) -> DataFrame:
-    """(band, node): one row per class and band; equal band values share a hash."""
+    """(band, number, node): one row per class and band; equal values of a band share a hash."""
 
     def bands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         mix = multipliers(BAND_ROWS + 1, seed=23).astype(np.uint64) << np.uint64(20) | np.uint64(1)
@@ -100,10 +106,14 @@ def _band_members(classes: DataFrame) -> DataFrame:
                 keys = (keys ^ rows[:, :, i]) * mix[i]
                 keys = keys ^ (keys >> np.uint64(31))
             yield pd.DataFrame(
-                {"band": keys.ravel().view(np.int64), "node": np.repeat(frame.node.to_numpy(), BANDS)}
+                {
+                    "band": keys.ravel().view(np.int64),
+                    "number": np.tile(np.arange(BANDS), len(frame)),
+                    "node": np.repeat(frame.node.to_numpy(), BANDS),
+                }
             )
 
-    return classes.select("node", "signature").mapInPandas(bands, "band long, node long")
+    return classes.select("node", "signature").mapInPandas(bands, "band long, number int, node long")
 
 
 def _with_signatures(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -135,23 +145,56 @@ def _confirmed_pairs(pairs: DataFrame, documents: DataFrame, shingle_words: int)
         # Rows of one document come together after the join; its set is made once.
         sets = lru_cache(maxsize=64)(lambda text: shingle_set(text, shingle_words))
         for frame in frames:
-            links = []
-            for a, b in zip(frame.a_text, frame.b_text):
-                one, other = sets(a), sets(b)
-                shared = shared_count(one, other)
-                links.append(100 * shared >= LEAST_PERCENT * (len(one) + len(other) - shared))
+            links = [similar_sets(sets(a), sets(b)) for a, b in zip(frame.a_text, frame.b_text)]
             yield frame.loc[np.array(links, bool), ["a", "b"]]
 
     return pairs.mapInPandas(check, "a long, b long")
 
 
-def _untested_pairs(members: DataFrame, components: DataFrame, classes: DataFrame) -> DataFrame:
-    """Likely pairs of different components that share a band of three or more members.
+def _joining_links(
+    table: np.ndarray, groups: np.ndarray, wanted: np.ndarray, number: int, similar: Callable[[int, int], bool]
+) -> list[tuple[int, int]]:
+    """Confirmed links between different groups of a band's members, enough to join them.
 
-    Large bands are cut into tiles, so that a task holds two parts of a band at most.
+    ``wanted[i]`` tells which rows to compare with row i. Pairs that share an earlier
+    band are compared there. The others that pass the sequential test are checked from
+    the most alike down, unless links found before already join their groups.
+    """
+    bands = table.reshape(len(table), BANDS, BAND_ROWS)
+    ones, others, scores = [], [], []
+    for i in range(len(table)):
+        other = np.flatnonzero(wanted[i] & (groups != groups[i]))
+        if number and len(other):
+            earlier = (bands[other, :number] == bands[i, :number]).all(axis=2).any(axis=1)
+            other = other[~earlier]
+        if len(other):
+            one = np.broadcast_to(table[i], (len(other), table.shape[1]))
+            other = other[similar_signatures(one, table[other])]
+            ones.append(np.full(len(other), i))
+            others.append(other)
+            scores.append((table[other] == table[i]).sum(axis=1))
+    if not ones:
+        return []
+    order = np.argsort(-np.concatenate(scores), kind="stable")
+    parent = np.unique(groups, return_inverse=True)[1]
+    links = []
+    for i, j in zip(np.concatenate(ones)[order].tolist(), np.concatenate(others)[order].tolist()):
+        if parent[i] != parent[j] and similar(i, j):
+            parent[parent == parent[j]] = parent[i]
+            links.append((i, j))
+    return links
+
+
+def _remaining_links(
+    members: DataFrame, components: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int
+) -> DataFrame:
+    """Confirmed links (a, b) between components that share a band of three or more members.
+
+    The members of a band meet with their texts, so that each pair costs no row.
+    Large bands are cut into tiles: a task holds two parts of a band at most.
     """
     placed = members.join(components, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
+        "band", "number", "node", F.coalesce("component", "node").alias("component")
     )
     mixed = (
         placed.groupBy("band")
@@ -159,33 +202,33 @@ def _untested_pairs(members: DataFrame, components: DataFrame, classes: DataFram
         .where("n > 2 AND low != high")
         .select("band", F.ceil(F.col("n") / TILE).cast("int").alias("parts"))
     )
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    columns = ("node", "component", "signature", "part", "text")
     tiles = (
         placed.join(mixed, "band")
-        .withColumn("part", part)
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .join(classes.select("node", "signature"), "node")
-        .groupBy("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-        .agg(F.collect_list(F.struct("node", "component", "signature", "part")).alias("m"))
-        .select("i", "j", *[F.col(f"m.{c}").alias(c) for c in ("node", "component", "signature", "part")])
+        .join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+        .groupBy("band", "number", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+        .agg(F.collect_list(F.struct(*columns)).alias("m"))
+        .select("number", "i", "j", *[F.col(f"m.{c}").alias(c) for c in columns])
     )
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for i, j, nodes, components, signatures, parts in frame.itertuples(index=False):
-                nodes, components, parts = map(np.asarray, (nodes, components, parts))
-                table = _table(signatures)
-                for at in range(len(nodes)):
-                    # Within one part each pair once; between two parts only across them.
-                    wanted = nodes > nodes[at] if i == j else (parts == j) & (parts[at] == i)
-                    others = np.flatnonzero(wanted & (components != components[at]))
-                    if len(others):
-                        one = np.broadcast_to(table[at], (len(others), table.shape[1]))
-                        passed = nodes[others[similar_signatures(one, table[others])]]
-                        low, high = np.minimum(passed, nodes[at]), np.maximum(passed, nodes[at])
-                        yield pd.DataFrame({"a": low, "b": high})
-
-    return tiles.mapInPandas(compare, "a long, b long").distinct()
+            for number, i, j, nodes, groups, signatures, parts, held in frame.itertuples(index=False):
+                nodes, groups, parts = map(np.asarray, (nodes, groups, parts))
+                sets = lru_cache(maxsize=None)(lambda at, held=held: shingle_set(held[at], shingle_words))
+                later = np.arange(len(nodes))[None, :] > np.arange(len(nodes))[:, None]
+                wanted = later if i == j else later & (parts[None, :] != parts[:, None])
+                links = _joining_links(
+                    _table(signatures), groups, wanted, number, lambda x, y, sets=sets: similar_sets(sets(x), sets(y))
+                )
+                if links:
+                    one, other = np.array(links).T
+                    yield pd.DataFrame({"a": nodes[one], "b": nodes[other]})
+
+    return tiles.mapInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -217,8 +260,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     links = stored(_confirmed_pairs(_likely_pairs(pairs, classes), texts, shingle_words), "links")
     found = connected_components(links)
 
-    rest = stored(_untested_pairs(members.select("band", "node"), found, classes), "rest")
-    more = _confirmed_pairs(rest, texts, shingle_words)
+    more = _remaining_links(members.drop("a"), found, classes, texts, shingle_words)
     # Equal sets and rows that share a doc_id link documents as well.
     same = sets.where("doc_id IS NOT NULL").join(classes.select("digest", "node"), "digest")
     ties = same.select(F.col("node").alias("a"), F.col("doc_id").alias("b")).where("a != b")
