@@ -1,7 +1,7 @@
 """Language-model scoring: a hashed maximum-entropy model with class-factored softmax.
 
 The probability of a word is that of its class times that of the word within it.
-Classes of frequent words hold 64 words each; both factors are softmax layers over
+Classes of frequent words hold 32 words each; both factors are softmax layers over
 weights of hashed n-gram and skip features of the words before. All rarer words fall
 into classes by their ending, where a word's smoothed share decides. Both layers
 start from the corpus' own frequencies, so that features only have to learn what
@@ -16,7 +16,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,9 +30,9 @@ from cartlens.sources.storage import new_output_folder, write_table
 PARTS, HELD_OUT = 7, 2
 #: Words whose counts every task holds.
 HEAD_WORDS = 400_000
-CLASS_WORDS = FREQUENT_CLASSES = 64
+CLASS_WORDS = FREQUENT_CLASSES = 32
 FREQUENT_WORDS = CLASS_WORDS * FREQUENT_CLASSES
-ENDINGS = 16
+ENDINGS = 8
 CLASSES = FREQUENT_CLASSES + 2 * ENDINGS
 CLASS_ROWS_BITS, WORD_ROWS_BITS = 12, 14
 ROUNDS = 2
@@ -67,7 +66,7 @@ def read_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         space = _SPACE[letters]
         last = np.flatnonzero(~space[:-1] & space[1:])
         code = letters[last].astype(np.uint32) * 31 + letters[last - 1] * np.uint32(7)
-        endings[:-1] = (code * np.uint32(2654435761)) >> np.uint32(28)
+        endings[:-1] = (code * np.uint32(2654435761)) >> np.uint32(29)
     return hashes, endings
 
 
@@ -145,39 +144,42 @@ def start_model(head: pd.DataFrame, rare: dict[tuple[int, bool], tuple[int, int]
 
 
 def context_features(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Four hashed features per token: the words one, two and three before, and the pair before.
+    """Three hashed features per token: the word before, the one before that, and both.
 
     Contexts do not reach over the start of a document.
     """
     n = len(hashes)
     since = np.arange(n) - np.repeat(starts, np.diff(starts, append=n))
-    before = np.zeros((3, n), np.uint64)
-    for k in range(3):
+    before = np.zeros((2, n), np.uint64)
+    for k in range(2):
         before[k, k + 1 :] = hashes[: max(n - k - 1, 0)]
         before[k, since <= k] = 0
     pair = before[0] * _FACTORS[1] ^ before[1]
-    return (np.stack([*before, pair]) + np.uint64(1)) * _FACTORS[:, None]
-
-
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return (np.stack([*before, pair]) + np.uint64(1)) * _FACTORS[:3, None]
 
 
 def _layer(bias: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return _log_softmax(reduce(np.add, (weights[r] for r in rows), bias))
+    """Softmax of the bias and the weight rows of all features; one row per token."""
+    logits = weights[rows[0]]
+    for row in rows[1:]:
+        logits += weights[row]
+    logits += bias
+    np.exp(logits, out=logits)  # weights and shares are small: no overflow
+    logits *= 1 / logits.sum(axis=1, keepdims=True)
+    return logits
 
 
-def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, logs: np.ndarray, target: np.ndarray):
+def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, shares: np.ndarray, target: np.ndarray):
     """One gradient step on a batch; rows seen often take smaller steps."""
-    gradient = np.exp(logs)
-    gradient[np.arange(len(target)), target] -= 1
+    shares[np.arange(len(target)), target] -= 1
     for row in rows:
-        order = np.argsort(row, kind="stable")
-        changed, first, counts = np.unique(row[order], return_index=True, return_counts=True)
+        order = np.argsort(row, kind="stable")  # a radix sort for 16-bit rows
+        ordered = row[order]
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        changed, counts = ordered[first], np.diff(first, append=len(row))
         seen[changed] += counts
-        step = RATE / np.sqrt(seen[changed] * counts)
-        weights[changed] -= step[:, None].astype(np.float32) * np.add.reduceat(gradient[order], first)
+        step = (RATE / np.sqrt(seen[changed] * counts)).astype(np.float32)
+        weights[changed] -= step[:, None] * np.add.reduceat(shares[order], first)
 
 
 def _batches(model: Model, read: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
@@ -191,16 +193,16 @@ def _batches(model: Model, read: list[tuple[np.ndarray, np.ndarray]]) -> Iterato
         part = slice(start, start + BATCH)
         inner = np.flatnonzero(classes[part] < FREQUENT_CLASSES)
         group = classes[part][inner]
-        mixed = (features[:, part][:, inner] ^ group.astype(np.uint64)) * _FACTORS[2]
+        mixed = (features[:, part][:, inner] ^ group.astype(np.uint64)) * _FACTORS[3]
         yield (
             part,
             at[part],
             classes[part],
-            (features[:, part] >> np.uint64(64 - CLASS_ROWS_BITS)).astype(np.int64),
+            (features[:, part] >> np.uint64(64 - CLASS_ROWS_BITS)).astype(np.uint16),
             inner,
             group,
             places[part][inner],
-            (mixed >> np.uint64(64 - WORD_ROWS_BITS)).astype(np.int64),
+            (mixed >> np.uint64(64 - WORD_ROWS_BITS)).astype(np.uint16),
         )
 
 
@@ -235,11 +237,11 @@ def train_round(documents: DataFrame, model: Model, turn: int) -> Model:
             for read in _groups(chosen):
                 for _, _, target, rows, inner, group, place, inner_rows in _batches(start, read):
                     tokens += len(target)
-                    logs = _layer(start.class_bias, classes, rows)
-                    _update(classes, seen_classes, rows, logs, target)
+                    shares = _layer(start.class_bias, classes, rows)
+                    _update(classes, seen_classes, rows, shares, target)
                     if len(inner):
-                        logs = _layer(start.word_bias[group], words, inner_rows)
-                        _update(words, seen_words, inner_rows, logs, place)
+                        shares = _layer(start.word_bias[group], words, inner_rows)
+                        _update(words, seen_words, inner_rows, shares, place)
         if tokens:
             flat = np.concatenate([classes.ravel(), words.ravel()])
             parts = [p.tobytes() for p in np.array_split(flat, SLICES)]
@@ -278,7 +280,7 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
                 known = np.zeros(sizes.sum(), bool)
                 for part, at, target, features, inner, group, place, inner_rows in _batches(model, read):
                     out = _layer(model.class_bias, model.class_weights, features)
-                    value = out[np.arange(len(target)), target].astype(np.float64)
+                    value = np.log(out[np.arange(len(target)), target].astype(np.float64))
                     smoothed = np.log(np.where(at >= 0, model.counts[at], 0) + 1) if len(model.words) else 0.0
                     base[part], known[part] = smoothed, at >= 0
                     rare = target >= FREQUENT_CLASSES
@@ -289,7 +291,7 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
                     )
                     if len(inner):
                         out = _layer(model.word_bias[group], model.word_weights, inner_rows)
-                        value[inner] += out[np.arange(len(place)), place]
+                        value[inner] += np.log(out[np.arange(len(place)), place].astype(np.float64))
                     logs[part] = value
                 starts = np.cumsum(sizes) - sizes
                 sums = [np.add.reduceat(x, starts) for x in (logs / ln10, base / ln10, known.astype(int))]
@@ -325,7 +327,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     ranked = counts.orderBy(F.desc("count"), "word").limit(HEAD_WORDS)
     head = ranked.toPandas().sort_values(["count", "word"], ascending=[False, True])
     head_words = {}
-    for (ending), part in head.iloc[FREQUENT_WORDS:].groupby("ending"):
+    for ending, part in head.iloc[FREQUENT_WORDS:].groupby("ending"):
         head_words[(ending, True)] = (int(part["count"].sum()), len(part))
     # What lies outside the head is all words less those in it.
     for row in counts.groupBy("ending").agg(F.sum("count").alias("n"), F.count("*").alias("w")).collect():
