@@ -59,12 +59,16 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
 
 
 def duplicate_summary(df: DataFrame, table_name: str, key: str) -> DataFrame:
-    """One row: row count, distinct rows (NULLs equal), repeated rows, distinct keys."""
-    whole_row = F.struct(*[F.col(c) for c in df.columns])
-    summary = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(whole_row).alias("distinct_rows"),
-        F.count_distinct(F.col(key)).alias("distinct_keys"),
+    """One row: row count, distinct rows (NULLs equal), repeated rows, distinct keys.
+
+    Equal rows are grouped once; their groups then give all counts.
+    """
+    rows = df.select(F.struct(*df.columns).alias("row")).groupBy("row").agg(F.count("*").alias("n"))
+    keys = rows.groupBy(F.col("row")[key].alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
+    summary = keys.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("distinct_rows"),
+        F.count("key").alias("distinct_keys"),
     )
     return summary.select(
         F.lit(table_name).alias("table_name"),

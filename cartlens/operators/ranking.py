@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.sources.storage import new_output_folder, write_table
+
 
 def top_k(df: DataFrame, order_cols: Sequence[Column], k: int) -> DataFrame:
     """The ``k`` first rows in ``order_cols`` order."""
@@ -40,25 +42,25 @@ def rank_all(
 ) -> DataFrame:
     """Number all rows 1, 2, ... in ``order_cols`` order, without gaps or repeats.
 
-    ``order_cols`` must order rows totally (end with a unique key), so that
-    the numbering is deterministic and a recomputed partition gets the same
-    numbers after a lost executor.
+    ``order_cols`` must order rows totally (end with a unique key). Range limits are
+    sampled, so two range partitionings of the same rows can differ. The partitioned
+    rows are therefore written once, to the shared folder, and both the numbers within
+    a partition and the partition sizes come from that table.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    ranged = write_table(
+        df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()),
+        new_output_folder(spark, "ranked"),
     )
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
     # One row per partition: a table whose size is the partition count.
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_size").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_part")
+        ranged.withColumn("_local", local)
+        .join(F.broadcast(offsets), "_part")
         .withColumn(rank_col, F.col("_offset") + F.col("_local"))
         .drop("_part", "_local", "_offset")
     )

@@ -17,8 +17,6 @@ from cartlens.functions.numeric import ratio
 from cartlens.operators.ranking import number_small_table, rank_all, top_k, top_k_per_group
 from cartlens.operators.shares import share_of_total, share_within_group, stack_offsets
 from cartlens.plans.prepare import (
-    CATALOG_CTE,
-    CLEAN_ORDERS_CTE,
     clean_orders,
     product_catalog,
     product_departments,
@@ -329,125 +327,6 @@ def unsold_products(
     )
 
 
-CART_POSITION_MIX_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT l.add_to_cart_order, p.department, count(*) AS count
-    FROM order_lines l LEFT JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY l.add_to_cart_order, p.department
-)
-SELECT *, count / sum(count) OVER (PARTITION BY add_to_cart_order) AS proportion FROM c"""
-
-CART_POSITION_STACK_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT l.add_to_cart_order, p.department, count(*) AS count
-    FROM order_lines l LEFT JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY l.add_to_cart_order, p.department
-),
-s AS (SELECT *, count / sum(count) OVER (PARTITION BY add_to_cart_order) AS proportion FROM c)
-SELECT add_to_cart_order, department, proportion,
-    sum(proportion) OVER w - proportion AS stack_start,
-    sum(proportion) OVER w AS stack_end
-FROM s
-WINDOW w AS (PARTITION BY add_to_cart_order ORDER BY department DESC NULLS FIRST
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
-
-DEPARTMENT_SHARE_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT p.department_id, p.department, count(*) AS products_sold
-    FROM order_lines l JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY p.department_id, p.department
-)
-SELECT *, products_sold / sum(products_sold) OVER () AS proportion FROM c"""
-
-DEPARTMENT_SHARE_SLICES_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT p.department_id, p.department, count(*) AS products_sold
-    FROM order_lines l JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY p.department_id, p.department
-),
-s AS (SELECT *, products_sold / sum(products_sold) OVER () AS proportion FROM c)
-SELECT department_id, department, proportion,
-    sum(proportion) OVER w - proportion AS slice_start,
-    sum(proportion) OVER w AS slice_end
-FROM s
-WINDOW w AS (ORDER BY department DESC NULLS FIRST, department_id ASC NULLS LAST
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
-
-DEPARTMENT_REORDER_MIX_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT p.department, l.reordered, count(*) AS product_count
-    FROM order_lines l JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY p.department, l.reordered
-),
-s AS (SELECT *, product_count / sum(product_count) OVER (PARTITION BY department) AS proportion
-      FROM c),
-r AS (
-    SELECT department, coalesce(max(proportion) FILTER (WHERE reordered = 1), 0) AS rate
-    FROM s GROUP BY department
-),
-pos AS (
-    SELECT department, row_number() OVER (
-        ORDER BY department IS NULL, rate DESC, department ASC) AS department_position
-    FROM r
-)
-SELECT s.department, s.reordered, s.product_count, s.proportion,
-    CASE WHEN s.reordered = 1 THEN 'Reordered' WHEN s.reordered = 0 THEN 'Not Reordered' END
-        AS reorder_status,
-    CAST(pos.department_position AS INTEGER) AS department_position
-FROM s JOIN pos ON s.department IS NOT DISTINCT FROM pos.department"""
-
-DEPARTMENT_REORDER_STACK_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT p.department, l.reordered, count(*) AS product_count
-    FROM order_lines l JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY p.department, l.reordered
-),
-s AS (SELECT *, product_count / sum(product_count) OVER (PARTITION BY department) AS proportion
-      FROM c)
-SELECT department, reordered, proportion,
-    sum(proportion) OVER w - proportion AS stack_start,
-    sum(proportion) OVER w AS stack_end
-FROM s
-WINDOW w AS (PARTITION BY department ORDER BY reordered DESC NULLS FIRST
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
-
-DEPARTMENT_SALES_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT p.department, count(*) AS n
-    FROM catalog p LEFT JOIN order_lines l ON p.product_id = l.product_id
-    GROUP BY p.department
-)
-SELECT department, n, n / sum(n) OVER () AS area_share FROM c"""
-
-BEST_SELLER_BY_DEPARTMENT_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT p.department, p.product_name, count(*) AS total_orders
-    FROM order_lines l JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY p.department, p.product_name
-),
-r AS (
-    SELECT *, row_number() OVER (PARTITION BY department
-        ORDER BY total_orders DESC, product_name ASC NULLS LAST) AS rnk
-    FROM c
-)
-SELECT department, product_name FROM r WHERE rnk = 1"""
-
-TOP_PRODUCTS_BY_DEPARTMENT_SQL = f"""WITH {CATALOG_CTE},
-c AS (SELECT product_id, count(*) AS total_orders FROM order_lines GROUP BY product_id),
-j AS (
-    SELECT c.product_id, c.total_orders, p.product_name, p.aisle_id, p.department_id,
-        p.aisle, p.department
-    FROM c LEFT JOIN catalog p ON c.product_id = p.product_id
-),
-r AS (
-    SELECT *, row_number() OVER (PARTITION BY department
-        ORDER BY total_orders DESC, product_id ASC NULLS LAST) AS rnk
-    FROM j
-)
-SELECT product_id, total_orders, product_name, aisle_id, department_id, aisle, department,
-    CAST(rnk AS INTEGER) AS rank
-FROM r WHERE rnk <= 10"""
-
 TOP_PRODUCTS_BY_AISLE_SQL = """WITH
 c AS (SELECT product_id, count(*) AS total_orders FROM order_lines GROUP BY product_id),
 j AS (
@@ -487,24 +366,6 @@ REORDER_RATE_BY_CART_POSITION_SQL = """SELECT add_to_cart_order, count(*) AS lin
     count(*) FILTER (WHERE reordered = 1) / count(*) AS reorder_rate
 FROM order_lines GROUP BY add_to_cart_order"""
 
-WEEKDAY_DEPARTMENT_MIX_SQL = f"""WITH {CLEAN_ORDERS_CTE}, {CATALOG_CTE},
-c AS (
-    SELECT o.order_dow, p.department, count(*) AS line_count
-    FROM order_lines l JOIN cleaned o ON l.order_id = o.order_id
-    LEFT JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY o.order_dow, p.department
-)
-SELECT *, line_count / sum(line_count) OVER (PARTITION BY order_dow) AS proportion FROM c"""
-
-DEPARTMENT_BY_HOUR_MIX_SQL = f"""WITH {CLEAN_ORDERS_CTE}, {CATALOG_CTE},
-c AS (
-    SELECT o.order_hour_of_day, p.department, count(*) AS line_count
-    FROM order_lines l JOIN cleaned o ON l.order_id = o.order_id
-    LEFT JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY o.order_hour_of_day, p.department
-)
-SELECT *, line_count / sum(line_count) OVER (PARTITION BY order_hour_of_day) AS proportion
-FROM c"""
 
 PRODUCT_SALES_RANKING_SQL = """WITH c AS (
     SELECT product_id, count(*) AS total_lines FROM order_lines
@@ -514,16 +375,6 @@ SELECT product_id, total_lines, total_lines / sum(total_lines) OVER () AS share,
     row_number() OVER (ORDER BY total_lines DESC, product_id ASC) AS rank
 FROM c"""
 
-TOP_PRODUCTS_OVERALL_SQL = f"""WITH {CATALOG_CTE},
-c AS (
-    SELECT product_id, count(*) AS total_lines FROM order_lines
-    WHERE product_id IS NOT NULL GROUP BY product_id
-),
-r AS (SELECT *, row_number() OVER (ORDER BY total_lines DESC, product_id ASC) AS rnk FROM c)
-SELECT CAST(r.rnk AS INTEGER) AS rank, r.product_id, r.total_lines, p.product_name, p.aisle,
-    p.department
-FROM r LEFT JOIN catalog p ON r.product_id = p.product_id
-WHERE r.rnk <= 20"""
 
 UNSOLD_PRODUCTS_SQL = """SELECT p.product_id, p.product_name, p.department_id, d.department
 FROM products p LEFT JOIN departments d ON p.department_id = d.department_id

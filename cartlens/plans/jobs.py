@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartlens.operators.cleaning import missing_cell_summary
 from cartlens.plans import audits, baskets, departments, orders, pairs, prepare, repeats, summary
 from cartlens.sources.storage import new_output_folder, write_table
-from cartlens.sources.tables import load_tables
+from cartlens.sources.tables import load_tables, stored_tables
 
 
 # Cleaning and the catalog -------------------------------------------------
@@ -34,8 +34,10 @@ def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     out = new_output_folder(spark, "clean_orders")
     cleaned = write_table(prepare.clean_orders(t.shop_orders), os.path.join(out, "orders"))
+    # The labels are derived; only cells that came from the extract can be missing.
+    source = [c for c in t.shop_orders.columns if c in cleaned.columns]
     counts = missing_cell_summary(t.shop_orders, "shop_orders").unionByName(
-        missing_cell_summary(cleaned, "clean_orders")
+        missing_cell_summary(cleaned.select(source), "clean_orders")
     )
     write_table(counts, os.path.join(out, "missing_cells"))
     return cleaned
@@ -311,6 +313,12 @@ def pair_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.pair_matrix_wide(t.order_lines, t.products)
 
 
+def matrix_to_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of the matrix of top pair counts as a row, as a heat map reads it."""
+    t = load_tables(spark, folder)
+    return pairs.pair_matrix_cells(t.order_lines, t.products)
+
+
 def department_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return pairs.department_pair_affinity(t.order_lines, t.products, t.departments)
@@ -362,7 +370,7 @@ def customer_reorder_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.missing_cell_audit(load_tables(spark, folder).as_dict())
+    return audits.missing_cell_audit(stored_tables(spark, folder))
 
 
 def gap_missing_fraction(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,31 +378,24 @@ def gap_missing_fraction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.table_profiles(load_tables(spark, folder).as_dict())
+    return audits.table_profiles(stored_tables(spark, folder))
 
 
 def duplicate_row_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.duplicate_row_audit(load_tables(spark, folder).as_dict())
+    return audits.duplicate_row_audit(stored_tables(spark, folder))
 
 
 def orphan_line_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Split order lines into a quarantine table of orphans and a table of valid lines.
+    """Split order lines into a quarantine of orphans and the valid lines, in one write.
 
-    Both are written; the quarantine table is returned, read back.
+    The table is partitioned by ``valid``; the quarantine is returned, read back.
     """
     t = load_tables(spark, folder)
     out = new_output_folder(spark, "orphan_line_audit")
-    flagged = write_table(
-        audits.flag_orphan_lines(t.order_lines, t.shop_orders, t.products),
-        os.path.join(out, "flagged"),
-    )
-    quarantine = write_table(
-        flagged.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine")
-    )
-    write_table(
-        flagged.where(F.col("reason").isNull()).drop("reason"), os.path.join(out, "valid_lines")
-    )
-    return quarantine
+    flagged = audits.flag_orphan_lines(t.order_lines, t.shop_orders, t.products)
+    split = flagged.withColumn("valid", F.col("reason").isNull())
+    split.write.mode("errorifexists").partitionBy("valid").parquet(out)
+    return spark.read.schema(split.schema).parquet(out).where("NOT valid").drop("valid")
 
 
 # SQL and the full run -----------------------------------------------------
@@ -402,7 +403,7 @@ def orphan_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 # An analyst's query, run by ``sql_over_tables`` when no text is given: units
 # sold per department, read from the lines and the enriched catalog.
 DEFAULT_ANALYST_SQL = """SELECT p.department_id, p.department, COUNT(o.product_id) AS products_sold
-FROM order_lines o JOIN product_catalog p ON o.product_id = p.product_id
+FROM {order_lines} o JOIN {product_catalog} p ON o.product_id = p.product_id
 GROUP BY p.department_id, p.department
 ORDER BY products_sold DESC"""
 
@@ -410,11 +411,10 @@ ORDER BY products_sold DESC"""
 def sql_over_frames(spark: SparkSession, text: str, frames: dict[str, DataFrame]) -> DataFrame:
     """Run SQL ``text`` in which each key of ``frames`` names its DataFrame.
 
-    The names are registered as temporary views of this session.
+    A name stands in the text in braces, as in ``SELECT * FROM {order_lines}``, so views
+    of the session are neither needed nor replaced.
     """
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    return spark.sql(text, **frames)
 
 
 def sql_over_tables(spark: SparkSession, folder: str, text: str | None = None) -> DataFrame:
@@ -450,6 +450,7 @@ def full_report_run(
         "kpi_table": summary.kpi_table(t.shop_orders, lines, prods, t.aisles, depts),
         "order_feature_correlation": baskets.order_feature_correlation(t.shop_orders, lines),
         "gap_by_order_size": baskets.gap_by_order_size(t.shop_orders, lines),
+        "gap_outliers_by_size": baskets.gap_outliers_by_size(t.shop_orders, lines),
         "cart_position_mix": departments.cart_position_mix(lines, prods, depts),
         "products_per_weekday": orders.products_per_weekday(t.shop_orders, lines),
         "top_product_pairs": pairs.top_product_pairs(lines, prods),

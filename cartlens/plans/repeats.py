@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cartlens.functions.numeric import ratio
 from cartlens.operators.shares import share_of_total
 from cartlens.plans.prepare import (
-    CATALOG_CTE,
     CLEAN_ORDERS_CTE,
     basket_line_counts,
     clean_orders,
@@ -37,10 +36,8 @@ def reorder_rate_by_gap(shop_orders: DataFrame, order_lines: DataFrame) -> DataF
     return counts.withColumn("reorder_rate", ratio(F.col("reordered_lines"), F.col("line_count")))
 
 
-def product_reorder_rate(
-    order_lines: DataFrame, products: DataFrame, min_lines: int = 5
-) -> DataFrame:
-    """Per product id with at least ``min_lines`` lines: lines, repeat lines and repeat share.
+def product_reorder_rate(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product id that was ordered: lines, repeat lines and repeat share.
 
     The catalogue name is attached after counting (NULL for an unknown id);
     NULL product ids are not a product and are left out.
@@ -52,7 +49,6 @@ def product_reorder_rate(
             F.count(F.lit(1)).alias("line_count"),
             F.count_if(F.col("reordered") == 1).alias("reordered_lines"),
         )
-        .where(F.col("line_count") >= min_lines)
     )
     named = counts.join(products.select("product_id", "product_name"), "product_id", "left")
     return named.select(
@@ -147,18 +143,12 @@ PRODUCT_REORDER_RATE_SQL = """WITH c AS (
     SELECT product_id, count(*) AS line_count,
         CAST(count(*) FILTER (WHERE reordered = 1) AS BIGINT) AS reordered_lines
     FROM order_lines WHERE product_id IS NOT NULL
-    GROUP BY product_id HAVING count(*) >= 5
+    GROUP BY product_id
 )
 SELECT c.product_id, p.product_name, c.line_count, c.reordered_lines,
     c.reordered_lines / c.line_count AS reorder_rate
 FROM c LEFT JOIN products p ON c.product_id = p.product_id"""
 
-FIRST_IN_CART_SHARE_SQL = f"""WITH {CATALOG_CTE}
-SELECT p.department, count(*) AS line_count,
-    CAST(count(*) FILTER (WHERE l.add_to_cart_order = 1) AS BIGINT) AS first_lines,
-    count(*) FILTER (WHERE l.add_to_cart_order = 1) / count(*) AS first_in_cart_share
-FROM order_lines l LEFT JOIN catalog p ON l.product_id = p.product_id
-GROUP BY p.department"""
 
 CUSTOMER_REORDER_INTERVAL_SQL = f"""WITH {CLEAN_ORDERS_CTE}
 SELECT user_id, count(*) AS order_count,
@@ -175,13 +165,3 @@ SELECT order_number, count(*) AS order_count, CAST(sum(n) AS BIGINT) AS line_cou
     CAST(sum(r) AS BIGINT) AS reordered_lines, sum(r) / sum(n) AS reorder_rate
 FROM cleaned JOIN sizes USING (order_id)
 GROUP BY order_number"""
-
-BASKET_DEPARTMENT_SPAN_SQL = f"""WITH {CATALOG_CTE},
-spans AS (
-    SELECT l.order_id, count(DISTINCT p.department) AS departments_in_basket
-    FROM order_lines l LEFT JOIN catalog p ON l.product_id = p.product_id
-    GROUP BY l.order_id
-)
-SELECT departments_in_basket, count(*) AS order_count,
-    count(*) / sum(count(*)) OVER () AS share
-FROM spans GROUP BY departments_in_basket"""

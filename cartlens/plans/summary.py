@@ -10,7 +10,7 @@ from cartlens.operators.ranking import number_small_table, top_k
 from cartlens.operators.reshape import metrics_to_long
 from cartlens.plans.baskets import avg_order_size
 from cartlens.plans.orders import order_summary
-from cartlens.plans.prepare import CATALOG_CTE, CLEAN_ORDERS_CTE, product_catalog
+from cartlens.plans.prepare import product_catalog
 
 # KPI labels in table order.
 KPI_METRICS = [
@@ -83,29 +83,3 @@ def catalog_preview(
         F.col("rank").cast("int"), "product_id", "product_name", "aisle_id", "department_id",
         "aisle", "department",
     )
-
-
-CATALOG_SUMMARY_SQL = f"""WITH {CATALOG_CTE}
-SELECT count(*) AS total_products, count(DISTINCT department) AS total_departments,
-    count(DISTINCT aisle) AS total_aisles
-FROM catalog"""
-
-KPI_TABLE_SQL = f"""WITH {CLEAN_ORDERS_CTE}, {CATALOG_CTE},
-o AS (SELECT count(*) AS n, avg(days_since_prior_order) AS gap,
-          count(DISTINCT user_id) AS users FROM cleaned),
-l AS (SELECT count(*) / count(DISTINCT order_id) AS size FROM order_lines),
-c AS (SELECT count(*) AS n, count(DISTINCT department) AS d, count(DISTINCT aisle) AS a
-      FROM catalog)
-SELECT * FROM (
-    SELECT 1 AS position, 'Orders' AS metric, CAST(o.n AS DOUBLE) AS value FROM o
-    UNION ALL SELECT 2, 'Days Between Orders (Avg)', round_even(o.gap, 2) FROM o
-    UNION ALL SELECT 3, 'Customers', CAST(o.users AS DOUBLE) FROM o
-    UNION ALL SELECT 4, 'Order Size (Avg)', round_even(l.size, 2) FROM l
-    UNION ALL SELECT 5, 'Products', CAST(c.n AS DOUBLE) FROM c
-    UNION ALL SELECT 6, 'Departments', CAST(c.d AS DOUBLE) FROM c
-    UNION ALL SELECT 7, 'Aisles', CAST(c.a AS DOUBLE) FROM c
-)"""
-
-CATALOG_PREVIEW_SQL = f"""WITH {CATALOG_CTE}
-SELECT CAST(row_number() OVER (ORDER BY product_id) AS INTEGER) AS rank, *
-FROM catalog ORDER BY product_id LIMIT 6"""

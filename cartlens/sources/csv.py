@@ -5,15 +5,17 @@ quotes doubled, and missing values written as an unquoted ``NA``. Columns are
 bound by header name, so their order in the file does not matter, and cast
 to the declared schema.
 
-Spark's reader keeps the two kinds of blank apart: a quoted empty string
-stays ``""`` and only ``NA`` (or an empty unquoted field) becomes NULL.
-Leading and trailing spaces and tabs inside values are kept. ``multi_line``
-is off by default, because a multi-line file cannot be split across tasks.
+A blank text field stays the empty string, quoted or not; a blank number is
+missing. ``NA`` is missing in every column: Spark's reader does not tell a quoted
+``"NA"`` from an unquoted one, so a text that is really NA needs another spelling in
+the extract. Leading and trailing spaces and tabs inside values are kept.
+``multi_line`` is off by default, because a multi-line file cannot be split across tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.sources.schemas import PRODUCTS, SHOP_ORDERS, TABLE_SCHEMAS
@@ -33,14 +35,20 @@ def read_csv_table(
         inferSchema=False,
         quote='"',
         escape='"',
-        nullValue=MISSING,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         multiLine=multi_line,
         encoding="UTF-8",
         mode="FAILFAST",
     )
-    return conform(raw, schema)
+    # The reader gives blank unquoted fields as NULL and keeps NA as text.
+    text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    values = [
+        F.nullif(F.coalesce(F.col(c), F.lit("")) if c in text else F.nullif(F.col(c), F.lit("")), F.lit(MISSING)).alias(c)
+        for c in raw.columns
+        if c in schema.names
+    ]
+    return conform(raw.select(values), schema)
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ types, and Catalyst still prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +32,44 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(folder, name)), TABLE_SCHEMAS[name])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The five input tables of the shop."""
+    """The five input tables of a folder, each opened when it is first asked for."""
 
-    shop_orders: DataFrame
-    order_lines: DataFrame
-    products: DataFrame
-    aisles: DataFrame
-    departments: DataFrame
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._folder, name)
+
+    @cached_property
+    def shop_orders(self) -> DataFrame:
+        return self._read("shop_orders")
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return self._read("order_lines")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._read("products")
+
+    @cached_property
+    def aisles(self) -> DataFrame:
+        return self._read("aisles")
+
+    @cached_property
+    def departments(self) -> DataFrame:
+        return self._read("departments")
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_SCHEMAS}
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
-    """Read all five input tables from ``folder``."""
-    return Tables(**{name: read_table(spark, folder, name) for name in TABLE_SCHEMAS})
+    """The input tables in ``folder``; tables that a job does not use may be absent."""
+    return Tables(spark, folder)
+
+
+def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five input tables exactly as their files hold them, for audits."""
+    return {name: spark.read.parquet(table_path(folder, name)) for name in TABLE_SCHEMAS}

@@ -6,10 +6,8 @@
 * ``department_share``: per batch, lines are counted per product, joined to
   the static products and summed per department id; names and shares are
   attached when the result is read.
-* ``basket_sizes``: a stateful streaming aggregation per order id (Spark's
-  state store keeps each order's line count and set of product ids across
-  batches). Every batch upserts the orders it changed; reading keeps each
-  order's row from the latest committed batch.
+* ``basket_sizes``: a table with one row per order id; every batch merges its
+  lines into the rows it touches.
 
 Each ``start_*`` function starts a query that writes its checkpoint to
 ``checkpoint`` and its result table to ``table``; restarting with the same
@@ -26,7 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlens.operators.shares import share_of_total
 from cartlens.plans.prepare import basket_line_counts, clean_orders, product_line_counts
 from cartlens.sources.schemas import ORDER_LINES
-from cartlens.streaming.sink import append_batch, committed_rows, create_table
+from cartlens.streaming.sink import (
+    append_batch,
+    committed_rows,
+    create_keyed_table,
+    create_table,
+    keyed_rows,
+    upsert_batch,
+)
 
 _WEEKDAY_PARTIAL = T.StructType(
     [T.StructField("order_day", T.StringType()), T.StructField("num_products", T.LongType())]
@@ -34,13 +39,7 @@ _WEEKDAY_PARTIAL = T.StructType(
 _DEPARTMENT_PARTIAL = T.StructType(
     [T.StructField("department_id", T.IntegerType()), T.StructField("products_sold", T.LongType())]
 )
-_BASKET_ROW = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("total_product_per_order", T.LongType()),
-        T.StructField("unique_product_per_order", T.LongType()),
-    ]
-)
+_BASKET_SCHEMA = "order_id long, lines long, products array<bigint>"
 
 
 def read_line_stream(
@@ -124,28 +123,38 @@ def read_department_share(spark: SparkSession, table: str, departments: DataFram
     )
 
 
+def _merged_baskets(rows: DataFrame) -> DataFrame:
+    """One row per order from rows of earlier and new lines."""
+    return rows.groupBy("order_id").agg(
+        F.sum("lines").alias("lines"),
+        F.array_distinct(F.flatten(F.collect_list("products"))).alias("products"),
+    )
+
+
 def start_basket_sizes(
     lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-order line and distinct-product counts, upserted batch by batch.
+    """Maintain a table with one row per order, updated in place batch by batch.
 
-    The state per order holds its set of distinct product ids, which is at
-    most the size of the product catalogue.
+    A row holds the order's line count and its distinct product ids, at most as many as
+    the catalogue has. The stream itself keeps no state.
     """
-    sizes = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("total_product_per_order"),
-        F.size(F.collect_set("product_id")).cast("long").alias("unique_product_per_order"),
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table, batch_id)
+        rows = batch.groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.collect_set("product_id").alias("products")
+        )
+        upsert_batch(rows, table, _BASKET_SCHEMA, "order_id", _merged_baskets, batch_id)
 
-    return _start(sizes, handle, table, _BASKET_ROW, checkpoint, "update", available_now)
+    create_keyed_table(lines.sparkSession, table)
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_basket_sizes(spark: SparkSession, table: str) -> DataFrame:
-    """Current basket sizes: each order's row from the latest committed batch."""
-    rows = committed_rows(spark, table, _BASKET_ROW)
-    sizes = F.struct("total_product_per_order", "unique_product_per_order")
-    latest = rows.groupBy("order_id").agg(F.max_by(sizes, "batch_id").alias("_s"))
-    return latest.select("order_id", "_s.total_product_per_order", "_s.unique_product_per_order")
+    """Current basket sizes, one row per order seen."""
+    return keyed_rows(spark, table, _BASKET_SCHEMA).select(
+        "order_id",
+        F.col("lines").alias("total_product_per_order"),
+        F.size("products").cast("long").alias("unique_product_per_order"),
+    )

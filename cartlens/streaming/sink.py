@@ -64,3 +64,49 @@ def committed_rows(spark: SparkSession, table: str, schema: T.StructType) -> Dat
         .agg(F.min("write_id").alias("write_id"))
     )
     return data.join(chosen, ["batch_id", "write_id"], "left_semi").drop("write_id")
+
+
+# A table with one row per key ----------------------------------------------
+
+#: Parts of a keyed table; a batch rewrites only the parts it touches.
+PARTS = 64
+_VERSION_SCHEMA = "batch_id long, part int, path string"
+
+
+def create_keyed_table(spark: SparkSession, table: str) -> None:
+    """Make sure the list of versions exists, so that the table can be read before any batch."""
+    spark.createDataFrame([], _VERSION_SCHEMA).write.mode("append").parquet(_commits(table))
+
+
+def _versions(spark: SparkSession, table: str) -> list:
+    """The newest committed version of every part; one row per part."""
+    commits = spark.read.schema(_VERSION_SCHEMA).parquet(_commits(table))
+    newest = F.max(F.struct("batch_id", "path")).alias("v")
+    return commits.groupBy("part").agg(newest).select("part", "v.*").collect()
+
+
+def keyed_rows(spark: SparkSession, table: str, schema: str, parts: set[int] | None = None) -> DataFrame:
+    """The current rows of a keyed table, or of some of its parts."""
+    paths = [v.path for v in _versions(spark, table) if parts is None or v.part in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def upsert_batch(rows: DataFrame, table: str, schema: str, key: str, merge, batch_id: int) -> None:
+    """Merge one micro-batch into a keyed table; a batch that runs twice counts once.
+
+    ``merge`` turns old and new rows together into one row per ``key``. The parts that
+    hold the batch's keys are written anew and then committed in a single file.
+    """
+    spark = rows.sparkSession
+    commits = spark.read.schema(_VERSION_SCHEMA).parquet(_commits(table))
+    if not commits.where(F.col("batch_id") == batch_id).isEmpty():
+        return
+    part = F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+    touched = {r[0] for r in rows.select(part).distinct().collect()}
+    if not touched:
+        return
+    merged = merge(keyed_rows(spark, table, schema, touched).unionByName(rows))
+    folder = os.path.join(_data(table), f"{batch_id}-{uuid.uuid4().hex}")
+    merged.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    listed = [(batch_id, p, os.path.join(folder, f"part={p}")) for p in sorted(touched)]
+    spark.createDataFrame(listed, _VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(_commits(table))

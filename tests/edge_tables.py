@@ -11,11 +11,12 @@ names product 7, which is not in the catalogue.
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import SparkSession
 
 from cartlens.sources.csv import read_table_csv
-from cartlens.sources.tables import Tables
+
 
 CSV_FILES = {
     "departments": """department_id,department
@@ -62,7 +63,7 @@ CSV_FILES = {
 }
 
 
-def edge_tables(spark: SparkSession, folder: str) -> Tables:
+def edge_tables(spark: SparkSession, folder: str) -> SimpleNamespace:
     """Write the CSV files into ``folder`` and read them back with the library's reader."""
     frames = {}
     for name, text in CSV_FILES.items():
@@ -70,4 +71,4 @@ def edge_tables(spark: SparkSession, folder: str) -> Tables:
         with open(path, "w", encoding="utf-8") as f:
             f.write(text)
         frames[name] = read_table_csv(spark, path, name)
-    return Tables(**frames)
+    return SimpleNamespace(**frames)

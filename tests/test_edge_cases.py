@@ -29,7 +29,7 @@ def test_csv_keeps_blank_and_missing_apart(shop):
 
 
 def test_missing_cells(shop):
-    audit = as_dict(audits.missing_cell_audit(shop.as_dict()), "table_name", "missing_cells")
+    audit = as_dict(audits.missing_cell_audit(vars(shop)), "table_name", "missing_cells")
     assert audit == {"shop_orders": 2, "order_lines": 0, "products": 0, "aisles": 0, "departments": 0}
     row = audits.gap_missing_fraction(shop.shop_orders).first()
     assert (row.missing_rows, row.total_rows) == (1, 7)

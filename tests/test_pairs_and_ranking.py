@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from cartlens.operators.heavy_hitters import frequent_keys
 from cartlens.operators.pairs import basket_items, category_pair_counts, pair_counts, top_pairs
 from cartlens.operators.ranking import rank_all, top_k_per_group
-from cartlens.operators.reshape import matrix_to_long, pivot_matrix
+from cartlens.operators.reshape import column_labels, matrix_to_long, pivot_matrix
+from cartlens.sources.csv import read_products_csv
+from cartlens.sources.schemas import ORDER_LINES
+from cartlens.streaming.reports import read_basket_sizes, read_line_stream, start_basket_sizes
 from cartlens.plans.pairs import approx_top_product_pairs, product_pairs
 from cartlens.sources.tables import read_table
 
@@ -69,13 +72,14 @@ def test_pairs_do_not_depend_on_partitioning(spark, small_folder):
 
 
 def test_rank_all_numbers_every_row(spark):
-    rng = random.Random(5)
-    rows = [(i, rng.randint(0, 20)) for i in range(500)]
-    df = spark.createDataFrame(rows, "id long, score long")
+    # So many rows that range limits are sampled, with every column selected.
+    df = spark.range(300_000).select(
+        "id", F.pmod(F.xxhash64("id"), F.lit(5000)).alias("score"), F.rand(3).alias("other")
+    )
     ranked = rank_all(df, [F.col("score").desc(), F.col("id").asc()], partitions=7)
-    got = {r.id: r["rank"] for r in ranked.collect()}
-    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
-    assert got == {row[0]: pos for pos, row in enumerate(expected, start=1)}
+    got = sorted((r["rank"], -r.score, r.id) for r in ranked.select("rank", "score", "id", "other").collect())
+    assert [r[0] for r in got] == list(range(1, 300_001))
+    assert [r[1:] for r in got] == sorted(r[1:] for r in got)
 
 
 def test_top_k_per_group_keeps_ties_by_order(spark):
@@ -125,25 +129,48 @@ def test_approx_top_pairs_agree_with_exact_when_summary_fits(spark, small_folder
     assert all(r.error_bound == 0 for r in approx)
 
 
-def test_pivot_keeps_names_with_dots_quotes_and_backticks(spark, tmp_path):
-    # Made-up product names with characters that Spark would otherwise parse.
+def test_pivot_takes_any_names(spark, tmp_path):
+    # Made-up names: characters that Spark would parse, and names that a column cannot have.
     rows = [
         ("Cola, 8.5 oz", "Chips `Salt`", 3),
         ("Cola, 8.5 oz", 'Dip "Hot"', 2),
         ("Bread", "Chips `Salt`", 1),
         ("Bread", "Chips `Salt`", 4),
+        ("Bread", "Milk", 5),
+        ("Bread", "MILK", 6),
+        (None, None, 7),
+        ("", "", 8),
+        ("Bread", "product_name_1", 9),
     ]
     long = spark.createDataFrame(rows, "product_name_1 string, product_name_2 string, co_occurrence long")
-    wide = pivot_matrix(long, "product_name_1", "product_name_2", "co_occurrence")
+    labels = column_labels([r[1] for r in rows], taken=["product_name_1"])
+    wide = pivot_matrix(long, "product_name_1", "product_name_2", "co_occurrence", labels)
     wide.write.parquet(str(tmp_path / "wide"))
-    got = {r["product_name_1"]: r.asDict() for r in spark.read.parquet(str(tmp_path / "wide")).collect()}
-    assert got["Cola, 8.5 oz"]["Chips `Salt`"] == 3
-    assert got["Cola, 8.5 oz"]['Dip "Hot"'] == 2
-    assert got["Bread"]["Chips `Salt`"] == 5
-    assert got["Bread"]['Dip "Hot"'] == 0
-    back = matrix_to_long(wide, "product_name_1", "product_name_2", "co_occurrence")
-    assert back.count() == 4
-    assert back.agg(F.sum("co_occurrence")).first()[0] == 10
+    read = spark.read.parquet(str(tmp_path / "wide"))
+    cells = matrix_to_long(read, "product_name_1", "product_name_2", "co_occurrence", labels).collect()
+    expected = {(a, b): 0 for a in {r[0] for r in rows} for b in {r[1] for r in rows}}
+    for a, b, n in rows:
+        expected[a, b] += n
+    assert len(cells) == len(expected)
+    assert {(a, b): n for a, b, n in cells} == expected
+
+
+def test_streamed_baskets_hold_one_row_per_order(spark, tmp_path):
+    table, landing, checkpoint = (str(tmp_path / x) for x in ("table", "landing", "checkpoint"))
+    batches = [[(1, 7), (1, 7), (2, 8)], [(1, 9), (3, 7)], [(2, 8), (2, None)]]
+    for batch in batches:
+        rows = [(order, product, 1, 0) for order, product in batch]
+        spark.createDataFrame(rows, ORDER_LINES).coalesce(1).write.mode("append").parquet(landing)
+        start_basket_sizes(read_line_stream(spark, landing), table, checkpoint).awaitTermination()
+    assert sorted(map(tuple, read_basket_sizes(spark, table).collect())) == [(1, 3, 2), (2, 3, 1), (3, 1, 1)]
+
+
+def test_csv_keeps_blank_text_and_reads_na_as_missing(spark, tmp_path):
+    # Made-up extract: blank and NA in text and number columns.
+    lines = ["product_id,product_name,aisle_id,department_id", '1,,2,3', '2,"",NA,3', "3,NA,,4", '4," Tea",5,6']
+    (tmp_path / "p.csv").write_text("\n".join(lines) + "\n")
+    got = sorted(map(tuple, read_products_csv(spark, str(tmp_path / "p.csv")).collect()))
+    assert got == [(1, "", 2, 3), (2, "", None, 3), (3, None, None, 4), (4, " Tea", 5, 6)]
 
 
 def brute_force_top(lines, k):
