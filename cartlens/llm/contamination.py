@@ -7,7 +7,6 @@ stretches too short for any phrase are left out of the index.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
