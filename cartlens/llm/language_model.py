@@ -13,6 +13,7 @@ the others, however many, are looked up by a join.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from cartlens.sources.storage import new_output_folder, write_table
 #: One document in so many is held out: those whose checksum leaves HELD_OUT.
 PARTS, HELD_OUT = 7, 2
 #: Words whose counts every task holds.
-HEAD_WORDS = 400_000
+HEAD_WORDS = 250_000
 CLASS_WORDS = FREQUENT_CLASSES = 32
 FREQUENT_WORDS = CLASS_WORDS * FREQUENT_CLASSES
 ENDINGS = 8
@@ -87,6 +88,24 @@ def count_words(documents: DataFrame) -> DataFrame:
     return partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame, most: int = HEAD_WORDS) -> pd.DataFrame:
+    """The words from some count on, as many as fit into ``most``, by falling count.
+
+    The limit comes from a histogram with sixteen bins for each doubling of the count.
+    """
+    bin_of = F.floor(16 * F.log2("count"))
+    bins = counts.groupBy(bin_of.alias("bin")).agg(F.count("*").alias("words")).collect()
+    lowest, held = math.inf, 0
+    for row in sorted(bins, key=lambda r: -r.bin):
+        held += row.words
+        if held > most:
+            break
+        lowest = row.bin
+    chosen = counts.where(bin_of >= lowest) if lowest < math.inf else counts.limit(0)
+    rows = chosen.select("word", F.col("ending").cast("int"), "count").toArrow().to_pandas()
+    return rows.sort_values(["count", "word"], ascending=[False, True], ignore_index=True)
+
+
 @dataclass
 class Model:
     """Head words with their counts and places, and the weights of both layers."""
@@ -324,8 +343,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     counts = write_table(count_words(texts), new_output_folder(spark, "word-counts"))
     totals = counts.agg(F.sum("count").alias("n"), F.count("*").alias("words")).first()
     train_tokens, distinct = totals.n or 0, totals.words
-    ranked = counts.orderBy(F.desc("count"), "word").limit(HEAD_WORDS)
-    head = ranked.toPandas().sort_values(["count", "word"], ascending=[False, True])
+    head = frequent_words(counts)
     head_words = {}
     for ending, part in head.iloc[FREQUENT_WORDS:].groupby("ending"):
         head_words[(ending, True)] = (int(part["count"].sum()), len(part))
