@@ -36,6 +36,34 @@ def missing_cell_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([missing_cell_summary(df, name) for name, df in tables.items()])
 
 
+def column_contents(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of every table: rows, NULLs, empty strings and distinct values.
+
+    Each column is grouped by value on its own, so a scan reads that column only, common
+    values combine before the shuffle, and all four figures come from the groups.
+    """
+    reports = []
+    for name, df in tables.items():
+        for column, kind in df.dtypes:
+            values = df.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+            blank = F.col("v") == "" if kind == "string" else F.lit(False)
+
+            def rows(condition):
+                return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+            reports.append(
+                values.agg(
+                    F.lit(name.lower()).alias("table_name"),
+                    F.lit(column.lower()).alias("column_name"),
+                    rows(F.lit(True)).alias("row_count"),
+                    rows(F.col("v").isNull()).alias("missing_cells"),
+                    rows(blank).alias("blank_cells"),
+                    F.count("v").alias("distinct_values"),
+                )
+            )
+    return _union(reports)
+
+
 def gap_missing_fraction(shop_orders: DataFrame) -> DataFrame:
     """One row: orders without a gap in days, all orders, and the ratio."""
     return missing_fraction(shop_orders, "days_since_prior_order")

@@ -17,7 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.cleaning import missing_cell_summary
-from cartlens.plans import audits, baskets, departments, orders, pairs, prepare, repeats, summary
+from cartlens.plans import (
+    audits,
+    baskets,
+    customers,
+    departments,
+    orders,
+    pairs,
+    prepare,
+    repeats,
+    rules,
+    summary,
+)
+from cartlens.sources.csv import read_table_csv
+from cartlens.sources.schemas import TABLE_SCHEMAS
 from cartlens.sources.storage import new_output_folder, write_table
 from cartlens.sources.tables import load_tables, stored_tables
 
@@ -50,6 +63,31 @@ def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(catalog, new_output_folder(spark, "product_catalog"))
 
 
+def load_extracts(spark: SparkSession, csv_paths: dict[str, str]) -> DataFrame:
+    """Load the five CSV extracts into typed tables and report what each column received.
+
+    ``csv_paths`` gives the file (or folder of files) of each table. The typed tables are
+    written first; the report reads them back, one column at a time.
+    """
+    out = new_output_folder(spark, "extracts")
+    loaded = {
+        name: write_table(read_table_csv(spark, csv_paths[name], name), os.path.join(out, name))
+        for name in TABLE_SCHEMAS
+    }
+    return audits.column_contents(loaded)
+
+
+def order_line_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the wide table of order lines and write it; returns the written table."""
+    t = load_tables(spark, folder)
+    facts = prepare.order_line_facts(t.order_lines, t.shop_orders, t.products, t.aisles, t.departments)
+    return write_table(facts, new_output_folder(spark, "order_line_facts"))
+
+
+def product_master(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.product_master(load_tables(spark, folder).products)
+
+
 def catalog_preview(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return summary.catalog_preview(t.products, t.aisles, t.departments)
@@ -366,6 +404,34 @@ def customer_reorder_interval(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.customer_reorder_interval(load_tables(spark, folder).shop_orders)
 
 
+def product_repurchase_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return repeats.product_repurchase_cycle(t.shop_orders, t.order_lines, t.products)
+
+
+# Customers and rules --------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return customers.customer_segments(t.shop_orders, t.order_lines)
+
+
+def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the predictions, and how good they are in the table ``quality`` beside them."""
+    t = load_tables(spark, folder)
+    out = new_output_folder(spark, "reorder_prediction")
+    predictions = write_table(
+        customers.reorder_prediction(t.shop_orders, t.order_lines), os.path.join(out, "predictions")
+    )
+    write_table(customers.prediction_quality(predictions), os.path.join(out, "quality"))
+    return predictions
+
+
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.basket_rules(load_tables(spark, folder).order_lines)
+
+
 # Audits -------------------------------------------------------------------
 
 

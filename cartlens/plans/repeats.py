@@ -8,7 +8,7 @@ task before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.numeric import ratio
@@ -132,6 +132,40 @@ def basket_department_span(
     return share_of_total(spans, "order_count", "share")
 
 
+def product_repurchase_cycle(
+    shop_orders: DataFrame, order_lines: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per product: how many days pass before a customer buys it again.
+
+    All orders count, cleaned or not, repeated rows once. An order's day is the sum of
+    the customer's gaps up to it; a missing gap adds nothing and the longest recorded
+    gap, 30, counts as 30. Each two neighbouring orders of a customer that hold the
+    product give one interval. Products that nobody bought twice have no row.
+    """
+    so_far = Window.partitionBy("user_id").orderBy("order_number").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    gap = F.coalesce(F.nanvl("days_since_prior_order", F.lit(0.0)), F.lit(0.0))
+    days = shop_orders.dropDuplicates(["order_id"]).select(
+        "order_id", "user_id", "order_number", F.sum(gap).over(so_far).alias("_day")
+    )
+    items = order_lines.select("order_id", "product_id").repartition("order_id").distinct()
+    purchases = Window.partitionBy("user_id", "product_id").orderBy("order_number", "order_id")
+    intervals = (
+        days.join(items, "order_id")
+        .withColumn("_days", F.col("_day") - F.lag("_day").over(purchases))
+        .where("_days IS NOT NULL")
+    )
+    cycles = intervals.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("repurchase_count"),
+        F.avg("_days").alias("avg_days"),
+        F.median("_days").alias("median_days"),
+    )
+    return cycles.join(products.select("product_id", "product_name"), "product_id", "left").select(
+        "product_id", "product_name", "repurchase_count", "avg_days", "median_days"
+    )
+
+
 REORDER_RATE_BY_GAP_SQL = f"""WITH {CLEAN_ORDERS_CTE}
 SELECT days_since_prior_order, count(*) AS line_count,
     CAST(count(*) FILTER (WHERE l.reordered = 1) AS BIGINT) AS reordered_lines,

@@ -62,5 +62,10 @@ def read_products_csv(spark: SparkSession, path: str, multi_line: bool = False)
 
 
 def read_table_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Any of the five input tables from CSV, by table name."""
-    return read_csv_table(spark, path, TABLE_SCHEMAS[name])
+    """Any of the five input tables from CSV, by table name.
+
+    Text may hold line breaks, so only files of tables without text are split across tasks.
+    """
+    schema = TABLE_SCHEMAS[name]
+    has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    return read_csv_table(spark, path, schema, multi_line=has_text)
