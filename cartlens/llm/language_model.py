@@ -191,14 +191,18 @@ def _layer(bias: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarra
 def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, shares: np.ndarray, target: np.ndarray):
     """One gradient step on a batch; rows seen often take smaller steps."""
     shares[np.arange(len(target)), target] -= 1
+    width, errors = weights.shape[1], shares.ravel().astype(np.float64)
+    columns, places = np.arange(width), np.empty(len(weights), np.int64)
     for row in rows:
-        order = np.argsort(row, kind="stable")  # a radix sort for 16-bit rows
-        ordered = row[order]
-        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        changed, counts = ordered[first], np.diff(first, append=len(row))
-        seen[changed] += counts
-        step = (RATE / np.sqrt(seen[changed] * counts)).astype(np.float32)
-        weights[changed] -= step[:, None] * np.add.reduceat(shares[order], first)
+        counts = np.bincount(row, minlength=len(weights))
+        changed = np.flatnonzero(counts)
+        places[changed] = np.arange(0, len(changed) * width, width)
+        # Summing by cell needs no sort by row.
+        cells = places[row][:, None] + columns
+        gradient = np.bincount(cells.ravel(), errors, len(changed) * width).reshape(-1, width)
+        seen[changed] += counts[changed]
+        step = RATE / np.sqrt(seen[changed] * counts[changed])
+        weights[changed] -= step[:, None] * gradient
 
 
 def _batches(model: Model, read: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
