@@ -34,8 +34,8 @@ ORDER_FEATURES = [
 
 def avg_order_size(order_lines: DataFrame) -> DataFrame:
     """One row: lines divided by distinct order ids over the whole lines table."""
-    return order_lines.agg(
-        ratio(F.count(F.lit(1)), F.count_distinct("order_id")).alias("avg_order_size")
+    return basket_line_counts(order_lines).agg(
+        ratio(F.sum("line_count"), F.count("order_id")).alias("avg_order_size")
     )
 
 

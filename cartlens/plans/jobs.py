@@ -497,7 +497,9 @@ def full_report_run(
 ) -> DataFrame:
     """Load, clean, build the catalog and write every report of the twelve charts.
 
-    Cleaned orders and the catalog are written first. Derived charts (the
+    Cleaned orders, the catalog and two fact tables (lines per order, and lines per
+    product, cart position and reorder flag) are written first, and the reports read
+    those; only product pairs need the order lines again. Derived charts (the
     heat map, the trend line) are computed from their written source
     reports, so each expensive step runs once. Independent reports are
     written concurrently. Returns (report, path, row_count) per written table.
@@ -508,48 +510,55 @@ def full_report_run(
     def path(name: str) -> str:
         return os.path.join(out, name)
 
-    write_table(prepare.clean_orders(t.shop_orders), path("clean_orders"))
-    write_table(prepare.product_catalog(t.products, t.aisles, t.departments), path("product_catalog"))
-
-    lines, prods, depts = t.order_lines, t.products, t.departments
-    independent = {
-        "kpi_table": summary.kpi_table(t.shop_orders, lines, prods, t.aisles, depts),
-        "order_feature_correlation": baskets.order_feature_correlation(t.shop_orders, lines),
-        "gap_by_order_size": baskets.gap_by_order_size(t.shop_orders, lines),
-        "gap_outliers_by_size": baskets.gap_outliers_by_size(t.shop_orders, lines),
-        "cart_position_mix": departments.cart_position_mix(lines, prods, depts),
-        "products_per_weekday": orders.products_per_weekday(t.shop_orders, lines),
-        "top_product_pairs": pairs.top_product_pairs(lines, prods),
-        "department_share": departments.department_share(lines, prods, depts),
-        "department_reorder_mix": departments.department_reorder_mix(lines, prods, depts),
-        "users_by_hour": orders.users_by_hour(t.shop_orders),
-        "users_by_hour_and_day": orders.users_by_hour_and_day(t.shop_orders),
-        "peak_hours_by_day": orders.peak_hours_by_day(t.shop_orders),
-        "daily_activity": orders.daily_activity(t.shop_orders),
-        "best_seller_by_department": departments.best_seller_by_department(lines, prods, depts),
-        "top_products_by_department": departments.top_products_by_department(
-            lines, prods, t.aisles, depts
-        ),
-        "department_sales": departments.department_sales(prods, depts, lines),
-    }
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        list(pool.map(lambda item: write_table(item[1], path(item[0])), independent.items()))
-
-    read = spark.read.parquet
-    derived = {
-        "pair_heatmap": pairs.heatmap_from_top_pairs(read(path("top_product_pairs"))),
-        "hourly_trend": orders.trend_from_cells(read(path("users_by_hour_and_day"))),
-    }
-    for name, df in derived.items():
-        write_table(df, path(name))
-
-    names = ["clean_orders", "product_catalog", *independent, *derived]
+    def write_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            written = pool.map(lambda name: write_table(tables[name], path(name)), tables)
+            return dict(zip(tables, written))
+
+    prods, depts = t.products, t.departments
+    base = write_all(
+        {
+            "clean_orders": prepare.clean_orders(t.shop_orders),
+            "product_catalog": prepare.product_catalog(prods, t.aisles, depts),
+            "basket_facts": prepare.basket_facts(t.order_lines),
+            "product_facts": prepare.product_line_counts(t.order_lines, "add_to_cart_order", "reordered"),
+        }
+    )
+    cleaned, per_order, per_product = base["clean_orders"], base["basket_facts"], base["product_facts"]
+    independent = write_all(
+        {
+            "kpi_table": summary.kpi_table(cleaned, per_order, prods, t.aisles, depts),
+            "order_feature_correlation": baskets.order_feature_correlation(cleaned, per_order),
+            "gap_by_order_size": baskets.gap_by_order_size(cleaned, per_order),
+            "gap_outliers_by_size": baskets.gap_outliers_by_size(cleaned, per_order),
+            "cart_position_mix": departments.cart_position_mix(per_product, prods, depts),
+            "products_per_weekday": orders.products_per_weekday(cleaned, per_order),
+            "top_product_pairs": pairs.top_product_pairs(t.order_lines, prods),
+            "department_share": departments.department_share(per_product, prods, depts),
+            "department_reorder_mix": departments.department_reorder_mix(per_product, prods, depts),
+            "users_by_hour": orders.users_by_hour(cleaned),
+            "users_by_hour_and_day": orders.users_by_hour_and_day(cleaned),
+            "peak_hours_by_day": orders.peak_hours_by_day(cleaned),
+            "daily_activity": orders.daily_activity(cleaned),
+            "best_seller_by_department": departments.best_seller_by_department(per_product, prods, depts),
+            "top_products_by_department": departments.top_products_by_department(
+                per_product, prods, t.aisles, depts
+            ),
+            "department_sales": departments.department_sales(prods, depts, per_product),
+        }
+    )
+    derived = write_all(
+        {
+            "pair_heatmap": pairs.heatmap_from_top_pairs(independent["top_product_pairs"]),
+            "hourly_trend": orders.trend_from_cells(independent["users_by_hour_and_day"]),
+        }
+    )
     counts = [
-        read(path(name)).agg(
+        table.agg(
             F.lit(name).alias("report"),
             F.lit(path(name)).alias("path"),
             F.count(F.lit(1)).alias("row_count"),
         )
-        for name in names
+        for name, table in (base | independent | derived).items()
     ]
     return reduce(DataFrame.unionByName, counts)
