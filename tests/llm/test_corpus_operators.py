@@ -237,3 +237,18 @@ def test_language_model_base_score_and_gain(spark, no_documents):
     held = [r for r in rows if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert language_model.score_documents(no_documents).count() == 0
+
+
+def test_language_model_learns_from_the_word_three_before(spark):
+    rng = random.Random(6)
+    # Only the word three before tells which of two thousand words comes next.
+    names = [f"w{i}" for i in range(2000)]
+    texts = []
+    for i in range(300):
+        words = [names[rng.randrange(1900, 2000)] for _ in range(3)]
+        while len(words) < 600:
+            words.append(names[(int(words[-3][1:]) + 1000 * rng.randrange(2)) % 2000])
+        texts.append((i, " ".join(words)))
+    rows = language_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    held = [r for r in rows if r.held_out]
+    assert sum(r.score - r.base_score for r in held) > 0.02 * sum(r.n_tokens for r in held)
