@@ -9,11 +9,17 @@ the context adds.
 
 Word counts cover every training document. The most frequent words go to all tasks;
 the others, however many, are looked up by a join.
+
+Tokens are dealt out by the words before them into slices of about equal size, so their
+number grows with the corpus. Every slice has weight rows of its own, as many as it has
+tokens to learn from; one task trains them and scores the slice's tokens with them, and
+no place ever holds the weights of two slices at once.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,16 +41,21 @@ CLASS_WORDS = FREQUENT_CLASSES = 64
 FREQUENT_WORDS = CLASS_WORDS * FREQUENT_CLASSES
 ENDINGS = 16
 CLASSES = FREQUENT_CLASSES + 2 * ENDINGS
-CLASS_ROWS_BITS, WORD_ROWS_BITS = 12, 14
-ROUNDS = 2
+#: Tokens in a slice, about.
+SLICE_TOKENS = 500_000
+#: A slice has at most two to this power weight rows a layer. Only slices that repeat few contexts exceed it.
+MOST_ROWS_BITS = 20
 BATCH = 8192
 RATE = 0.1
-SLICES = 64
 
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word holds a line end
 _FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64
 )
+#: A token on its way to its slice: three words before, document within the chunk, and what it is.
+_TOKEN = np.dtype(
+    [("before", np.uint32, 3), ("document", np.uint32), ("target", np.uint8), ("place", np.uint8), ("held", bool)]
+)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -108,7 +119,7 @@ def frequent_words(counts: DataFrame, most: int = HEAD_WORDS) -> pd.DataFrame:
 
 @dataclass
 class Model:
-    """Head words with their counts and places, and the weights of both layers."""
+    """Head words with their counts and places, and what both layers start from."""
 
     words: np.ndarray  # sorted hashes of the head words
     counts: np.ndarray
@@ -116,8 +127,6 @@ class Model:
     rare_totals: np.ndarray  # smoothed size of each rare class
     class_bias: np.ndarray
     word_bias: np.ndarray
-    class_weights: np.ndarray
-    word_weights: np.ndarray
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Index of each word among the head words, or -1."""
@@ -157,24 +166,41 @@ def start_model(head: pd.DataFrame, rare: dict[tuple[int, bool], tuple[int, int]
         rare_totals=totals.ravel(),
         class_bias=np.log(shares / shares.sum()).astype(np.float32),
         word_bias=np.log(grouped / grouped.sum(axis=1, keepdims=True)).astype(np.float32),
-        class_weights=np.zeros((1 << CLASS_ROWS_BITS, CLASSES), np.float32),
-        word_weights=np.zeros((1 << WORD_ROWS_BITS, CLASS_WORDS), np.float32),
     )
 
 
-def context_features(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Four hashed features per token: the words one, two and three before, and the pair before.
-
-    Contexts do not reach over the start of a document.
-    """
+def words_before(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The words one, two and three before each token, as short hashes; 0 before a document's start."""
     n = len(hashes)
     since = np.arange(n) - np.repeat(starts, np.diff(starts, append=n))
-    before = np.zeros((3, n), np.uint64)
+    before = np.zeros((n, 3), np.uint32)
     for k in range(3):
-        before[k, k + 1 :] = hashes[: max(n - k - 1, 0)]
-        before[k, since <= k] = 0
-    pair = before[0] * _FACTORS[1] ^ before[1]
-    return (np.stack([*before, pair]) + np.uint64(1)) * _FACTORS[:, None]
+        before[k + 1 :, k] = hashes[: max(n - k - 1, 0)].astype(np.uint32)
+        before[since <= k, k] = 0
+    return before
+
+
+def context_features(before: np.ndarray) -> np.ndarray:
+    """Four hashed features per token: the words one, two and three before, and the pair before."""
+    words = before.T.astype(np.uint64)
+    pair = words[0] * _FACTORS[1] ^ words[1]
+    return (np.stack([*words, pair]) + np.uint64(1)) * _FACTORS[:, None]
+
+
+def slices_of(before: np.ndarray, often: np.ndarray, documents: np.ndarray, slices: int) -> np.ndarray:
+    """Slice of each token, by the word before it.
+
+    ``often`` says how often that word occurs. What follows a frequent word is spread by
+    the word before that, and what follows a very frequent one or starts a document also by
+    ``documents``, a hash of the document's id. The token itself has no say.
+    """
+    words = before.T.astype(np.uint64)
+    often = often.astype(np.uint64)
+    part = np.uint64(SLICE_TOKENS // 8)
+    apart = np.where(words[0] == 0, part, np.uint64(64 * SLICE_TOKENS))
+    key = words[0] * _FACTORS[0] ^ words[1] % (often // part + np.uint64(1))
+    key = key * _FACTORS[1] ^ documents % (often // apart + np.uint64(1))
+    return (key * _FACTORS[2] >> np.uint64(32)) % np.uint64(slices)
 
 
 def _layer(bias: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -205,129 +231,138 @@ def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, shares: np.
         weights[changed] -= step[:, None] * gradient
 
 
-def _batches(model: Model, read: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
-    """Tokens of several documents with their places in the model, in batches."""
-    hashes, endings = map(np.concatenate, zip(*read))
-    sizes = np.array([len(h) for h, _ in read])
-    features = context_features(hashes, np.cumsum(sizes) - sizes)
-    at = model.find(hashes)
-    classes, places = model.classes(at, endings.astype(np.int64))
-    for start in range(0, len(hashes), BATCH):
-        part = slice(start, start + BATCH)
-        inner = np.flatnonzero(classes[part] < FREQUENT_CLASSES)
-        group = classes[part][inner]
-        mixed = (features[:, part][:, inner] ^ group.astype(np.uint64)) * _FACTORS[3]
-        yield (
-            part,
-            at[part],
-            classes[part],
-            (features[:, part] >> np.uint64(64 - CLASS_ROWS_BITS)).astype(np.uint16),
-            inner,
-            group,
-            places[part][inner],
-            (mixed >> np.uint64(64 - WORD_ROWS_BITS)).astype(np.uint16),
-        )
-
-
-def _groups(texts: Iterator, size: int = 2_000_000) -> Iterator[list]:
-    """Consecutive token arrays with about ``size`` tokens in all."""
-    group, held = [], 0
-    for read in texts:
-        group.append(read)
-        held += len(read[0])
+def _batches(tokens: np.ndarray, bits: int) -> Iterator[tuple]:
+    """Batches of tokens with their weight rows in both layers."""
+    shift = np.uint64(64 - bits)
+    for start in range(0, len(tokens), BATCH):
+        part = tokens[start : start + BATCH]
+        features = context_features(part["before"])
+        target = part["target"].astype(np.int64)
+        inner = np.flatnonzero(target < FREQUENT_CLASSES)
+        group = target[inner]
+        mixed = (features[:, inner] ^ group.astype(np.uint64)) * _FACTORS[3]
+        place = part["place"][inner].astype(np.int64)
+        yield target, (features >> shift).astype(np.int64), inner, group, place, (mixed >> shift).astype(np.int64)
+
+
+def weight_rows_bits(tokens: int) -> int:
+    """Two to this power is the number of weight rows for so many tokens to learn from."""
+    return min(max(tokens, 2).bit_length(), MOST_ROWS_BITS)
+
+
+def learn_slice(model: Model, tokens: np.ndarray) -> np.ndarray:
+    """Train a slice's weights on its tokens that are not held out; log probability of every token.
+
+    For rare words it is that of their class.
+    """
+    trained = tokens[~tokens["held"]]
+    bits = weight_rows_bits(len(trained))
+    classes = np.zeros((1 << bits, CLASSES), np.float32)
+    words = np.zeros((1 << bits, CLASS_WORDS), np.float32)
+    seen_classes, seen_words = np.ones(len(classes)), np.ones(len(words))
+    for target, rows, inner, group, place, inner_rows in _batches(trained, bits):
+        _update(classes, seen_classes, rows, _layer(model.class_bias, classes, rows), target)
+        if len(inner):
+            _update(words, seen_words, inner_rows, _layer(model.word_bias[group], words, inner_rows), place)
+    logs = [np.zeros(0)]
+    for target, rows, inner, group, place, inner_rows in _batches(tokens, bits):
+        out = _layer(model.class_bias, classes, rows)
+        value = np.log(out[np.arange(len(target)), target].astype(np.float64))
+        if len(inner):
+            out = _layer(model.word_bias[group], words, inner_rows)
+            value[inner] += np.log(out[np.arange(len(place)), place].astype(np.float64))
+        logs.append(value)
+    return np.concatenate(logs)
+
+
+def _chunks(frame: pd.DataFrame, size: int = 2_000_000) -> Iterator[tuple[list, list]]:
+    """Ids and token arrays of consecutive documents with about ``size`` tokens in all."""
+    ids, group, held = [], [], 0
+    for doc_id, text in zip(frame.doc_id, frame.text):
+        ids.append(doc_id)
+        group.append(read_tokens(text))
+        held += len(group[-1][0])
         if held >= size:
-            yield group
-            group, held = [], 0
+            yield ids, group
+            ids, group, held = [], [], 0
     if group:
-        yield group
-
+        yield ids, group
 
-def train_round(documents: DataFrame, model: Model, turn: int) -> Model:
-    """Every task takes gradient steps on its share of this round's documents; weights are averaged."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start = shared.value
-        classes, words = start.class_weights.copy(), start.word_weights.copy()
-        seen_classes, seen_words = np.ones(len(classes)), np.ones(len(words))
-        tokens = 0
-        for frame in frames:
-            chosen = (
-                read_tokens(text)
-                for doc_id, text in zip(frame.doc_id, frame.text)
-                if not is_held_out(doc_id) and zlib.crc32(str(doc_id).encode()) // PARTS % ROUNDS == turn
-            )
-            for read in _groups(chosen):
-                for _, _, target, rows, inner, group, place, inner_rows in _batches(start, read):
-                    tokens += len(target)
-                    shares = _layer(start.class_bias, classes, rows)
-                    _update(classes, seen_classes, rows, shares, target)
-                    if len(inner):
-                        shares = _layer(start.word_bias[group], words, inner_rows)
-                        _update(words, seen_words, inner_rows, shares, place)
-        if tokens:
-            flat = np.concatenate([classes.ravel(), words.ravel()])
-            parts = [p.tobytes() for p in np.array_split(flat, SLICES)]
-            yield pd.DataFrame({"slice": range(SLICES), "tokens": tokens, "weights": parts})
-
-    def average(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(
-            n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in zip(group.tokens, group.weights)
-        )
-        mean = (total / group.tokens.sum()).astype(np.float32).tobytes()
-        return pd.DataFrame({"slice": group["slice"][:1], "weights": [mean]})
-
-    parts = documents.mapInPandas(descend, "slice int, tokens long, weights binary")
-    merged = parts.groupBy("slice").applyInPandas(average, "slice int, weights binary").collect()
-    if merged:
-        flat = np.frombuffer(b"".join(r.weights for r in sorted(merged, key=lambda r: r.slice)), np.float32)
-        cut = model.class_weights.size
-        model.class_weights = flat[:cut].reshape(model.class_weights.shape)
-        model.word_weights = flat[cut:].reshape(model.word_weights.shape)
-    return model
-
-
-def score_texts(documents: DataFrame, model: Model) -> DataFrame:
+def score_texts(documents: DataFrame, model: Model, slices: int) -> DataFrame:
     """Per document what the head words give, and the other words for the join."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_head", "base", "score", "others"]
+    ln10 = np.log(10)
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, number = shared.value, TaskContext.get().partitionId() << 40
-        ln10 = np.log(10)
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Blocks of tokens of one chunk and slice; the first of a chunk also tells about its documents."""
+        model, chunk = shared.value, TaskContext.get().partitionId() << 20
         for frame in frames:
-            ids, rows = iter(frame.doc_id), []
-            for read in _groups(map(read_tokens, frame.text)):
+            for ids, read in _chunks(frame):
+                hashes, endings = map(np.concatenate, zip(*read))
                 sizes = np.array([len(h) for h, _ in read])
-                logs, base = np.zeros(sizes.sum()), np.zeros(sizes.sum())
-                known = np.zeros(sizes.sum(), bool)
-                for part, at, target, features, inner, group, place, inner_rows in _batches(model, read):
-                    out = _layer(model.class_bias, model.class_weights, features)
-                    value = np.log(out[np.arange(len(target)), target].astype(np.float64))
-                    smoothed = np.log(np.where(at >= 0, model.counts[at], 0) + 1) if len(model.words) else 0.0
-                    base[part], known[part] = smoothed, at >= 0
-                    rare = target >= FREQUENT_CLASSES
-                    value += np.where(
-                        rare,
-                        smoothed - np.log(model.rare_totals[np.maximum(target - FREQUENT_CLASSES, 0)]),
-                        0,
-                    )
-                    if len(inner):
-                        out = _layer(model.word_bias[group], model.word_weights, inner_rows)
-                        value[inner] += np.log(out[np.arange(len(place)), place].astype(np.float64))
-                    logs[part] = value
                 starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(x, starts) for x in (logs / ln10, base / ln10, known.astype(int))]
-                for i, (start, size) in enumerate(zip(starts, sizes)):
-                    doc_id, number = next(ids), number + 1
-                    others = read[i][0][~known[start : start + size]].view(np.int64)
-                    rows.append(
-                        (number, doc_id, is_held_out(doc_id), size, sums[2][i], sums[1][i], sums[0][i], others)
-                    )
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
-
-    return documents.mapInPandas(
-        score,
+                at = model.find(hashes)
+                counts = np.where(at >= 0, model.counts[at], 0) if len(model.words) else np.zeros(len(at))
+                held = np.array([is_held_out(i) for i in ids])
+                tokens = np.empty(len(hashes), _TOKEN)
+                tokens["before"] = words_before(hashes, starts)
+                tokens["document"] = np.repeat(np.arange(len(ids)), sizes)
+                target, tokens["place"] = model.classes(at, endings.astype(np.int64))
+                tokens["target"], tokens["held"] = target, np.repeat(held, sizes)
+
+                smoothed = np.log(counts + 1)
+                rare = model.rare_totals[np.maximum(target - FREQUENT_CLASSES, 0)]
+                within = np.where(target >= FREQUENT_CLASSES, smoothed - np.log(rare), 0)
+                others = np.split(hashes.view(np.int64), starts[1:])
+                about = pd.DataFrame(
+                    {
+                        "doc_id": pd.array([None if pd.isna(i) else int(i) for i in ids], "Int64"),
+                        "held_out": held,
+                        "n_tokens": sizes,
+                        "n_head": np.add.reduceat((at >= 0).astype(int), starts),
+                        "base": np.add.reduceat(smoothed, starts) / ln10,
+                        "score": np.add.reduceat(within, starts) / ln10,
+                        "others": [h[a < 0] for h, a in zip(others, np.split(at, starts[1:]))],
+                    }
+                )
+
+                keys = np.array([0 if pd.isna(i) else int(i) for i in ids], np.int64).view(np.uint64)
+                keys = np.repeat(keys * _FACTORS[3] >> np.uint64(32), sizes)
+                # The token before a document's start is the end of another.
+                slice_of = slices_of(tokens["before"], np.roll(counts, 1), keys, slices)
+                slice_of = slice_of.astype(np.min_scalar_type(slices))
+                order = np.argsort(slice_of, kind="stable")
+                used, first = np.unique(slice_of[order], return_index=True)
+                blocks = [b.tobytes() for b in np.split(tokens[order], first[1:])]
+                told = [pickle.dumps(about)] + [None] * (len(used) - 1)
+                yield pd.DataFrame({"slice": used.astype(int), "chunk": chunk, "block": blocks, "about": told})
+                chunk += 1
+
+    def learn(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("chunk")
+        tokens = np.frombuffer(b"".join(blocks.block), _TOKEN)
+        logs = learn_slice(shared.value, tokens)
+        ends = np.cumsum(blocks.block.map(len).to_numpy() // _TOKEN.itemsize)
+        sums = []
+        for document, value in zip(np.split(tokens["document"], ends[:-1]), np.split(logs, ends[:-1])):
+            first = np.flatnonzero(np.diff(document.astype(np.int64), prepend=-1))
+            values = np.add.reduceat(value, first).astype(np.float32)
+            sums.append(document[first].tobytes() + values.tobytes())
+        return blocks[["slice", "chunk", "about"]].assign(block=sums)[["slice", "chunk", "block", "about"]]
+
+    def gather(blocks: pd.DataFrame) -> pd.DataFrame:
+        about = pickle.loads(blocks.about.dropna().iloc[0])
+        for block in blocks.sort_values("slice").block:
+            half = len(block) // 2
+            about.loc[np.frombuffer(block[:half], np.uint32), "score"] += np.frombuffer(block[half:], np.float32) / ln10
+        about.insert(0, "row", (int(blocks.chunk.iloc[0]) << 22) + np.arange(len(about)))
+        return about
+
+    form = "slice long, chunk long, block binary, about binary"
+    dealt = documents.mapInPandas(deal, form).repartition(min(slices, 10_000), "slice")
+    return dealt.groupBy("slice").applyInPandas(learn, form).groupBy("chunk").applyInPandas(
+        gather,
         "row long, doc_id long, held_out boolean, n_tokens long, n_head long, base double, "
         "score double, others array<long>",
     )
@@ -356,10 +391,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
         inside = head[head.ending == row.ending]
         head_words[(row.ending, False)] = (row.n - int(inside["count"].sum()), row.w - len(inside))
     model = start_model(head, head_words)
-    for turn in range(ROUNDS if train_tokens else 0):
-        model = train_round(texts, model, turn)
-
-    scored = write_table(score_texts(texts, model), new_output_folder(spark, "scored"))
+    slices = train_tokens * PARTS // (PARTS - 1) // SLICE_TOKENS + 1
+    scored = write_table(score_texts(texts, model, slices), new_output_folder(spark, "scored"))
     others = scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(
         F.count("*").alias("times")
     )

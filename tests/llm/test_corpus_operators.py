@@ -252,3 +252,18 @@ def test_language_model_learns_from_the_word_three_before(spark):
     rows = language_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     held = [r for r in rows if r.held_out]
     assert sum(r.score - r.base_score for r in held) > 0.02 * sum(r.n_tokens for r in held)
+
+
+def test_language_model_keeps_many_contexts_apart(spark):
+    rng = random.Random(7)
+    # The two words before tell the next, up to a coin toss, for each of forty thousand pairs.
+    follows = [rng.randrange(200) for _ in range(80_000)]
+    texts = []
+    for i in range(400):
+        words = [rng.randrange(200), rng.randrange(200)]
+        while len(words) < 1500:
+            words.append(follows[400 * words[-2] + 2 * words[-1] + rng.randrange(2)])
+        texts.append((i, " ".join(f"w{w}" for w in words)))
+    rows = language_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    held = [r for r in rows if r.held_out]
+    assert sum(r.score - r.base_score for r in held) > 0.15 * sum(r.n_tokens for r in held)
