@@ -6,8 +6,12 @@ bucket a log-likelihood ratio; a document's score is the mean over its n-grams,
 that long and short documents compare. Every document whose score is under one
 fixed threshold is rejected, as are those that fail the counting rules.
 
-All work is done by Spark's own functions. The bucket weights are the only data
-that pass through the driver; their number is fixed.
+A few toxic words hardly move the mean of an otherwise ordinary text. So words that
+documents labelled toxic hold far more often than others are weighed one by one, and
+a naive Bayes classifier over them rejects toxic documents.
+
+All work is done by Spark's own functions. The bucket weights and the toxic words are
+the only data that pass through the driver; their number is limited.
 """
 
 from __future__ import annotations
@@ -26,6 +30,11 @@ PRIOR_NGRAMS = 1_000_000
 #: Lowest mean log-likelihood ratio per n-gram of a document that is kept.
 LEAST_SCORE = -0.04
 LEAST_WORDS = 50
+#: Labelled documents of either kind that toxic words are learned from, at most.
+TOXIC_LABELS = 50_000
+MOST_TOXIC_WORDS = 1_000
+#: Lowest log-likelihood ratio statistic of a toxic word; chance gives it to one word in a million.
+LEAST_EVIDENCE = 24
 
 SPACE = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -132,7 +141,61 @@ def bucket_weights(
     return np.log((good + prior * share) / ((good.sum() + prior) * share))
 
 
-def quality_of(text: Column, weights: np.ndarray, least_score: float = LEAST_SCORE) -> Column:
+def toxic_words(documents: DataFrame, labels: DataFrame, most: int = TOXIC_LABELS) -> tuple[dict[int, float], float]:
+    """Log odds of being toxic that each toxic word's hash adds, and those of a document without any.
+
+    A toxic word occurs in five or more documents labelled toxic, and too often there for
+    chance. Repeats within a document count once. Letter case and edge punctuation do not matter.
+    """
+    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), (F.col("toxic") != 0).cast("int").alias("bad")
+    ).groupBy("doc_id").agg(F.max("bad").alias("bad"))
+    kinds = [known.where(F.col("bad") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for k in (0, 1)]
+    chosen = documents.select(F.col("doc_id").cast("long"), "text").join(
+        F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id"
+    )
+    bad, everything = F.sum("bad"), F.count("*")
+    total = chosen.agg(bad.alias("bad"), everything.alias("all")).first()
+    if not total["bad"] or total["bad"] == total["all"]:
+        return {}, -np.inf
+    share = total["bad"] / total["all"]
+    words = chosen.select("bad", F.explode(F.array_distinct(plain_hashes(words_of(F.col("text"))))).alias("word"))
+    counted = words.groupBy("word").agg(bad.alias("bad"), everything.alias("all")).where("bad >= 5")
+    good = F.col("all") - F.col("bad")
+    evidence = 2 * (
+        F.col("bad") * F.log(F.col("bad") / (F.col("all") * share))
+        + F.when(good > 0, good * F.log(good / (F.col("all") * (1 - share)))).otherwise(0.0)
+    )
+    found = counted.where((F.col("bad") > F.col("all") * share) & (evidence >= LEAST_EVIDENCE))
+    rows = found.orderBy(evidence.desc(), "word").limit(MOST_TOXIC_WORDS).collect()
+    n_bad, n_good = total["bad"], total["all"] - total["bad"]
+    return {
+        r["word"]: float(np.log((r["bad"] + 0.5) / (n_bad + 1) * (n_good + 1) / (r["all"] - r["bad"] + 0.5)))
+        for r in rows
+    }, float(np.log(n_bad / n_good))
+
+
+def plain_hashes(words: Column) -> Column:
+    """Hashes of words in lower case and without punctuation at their edges."""
+    return F.transform(words, lambda w: F.xxhash64(F.lower(F.btrim(w, F.lit(".,;:!?\"'()[]*_")))))
+
+
+def is_toxic(words: Column, toxic: tuple[dict[int, float], float]) -> Column:
+    """Whether the toxic words among ``words`` make a document more likely toxic than not."""
+    odds, start = toxic
+    if not odds:
+        return F.lit(False)
+    table = F.create_map(*[F.lit(x) for pair in odds.items() for x in pair])
+    found = F.array_intersect(plain_hashes(words), F.array(*[F.lit(w) for w in odds]))
+    return F.aggregate(found, F.lit(start), lambda total, w: total + F.element_at(table, w)) > 0
+
+
+def quality_of(
+    text: Column,
+    weights: np.ndarray,
+    least_score: float = LEAST_SCORE,
+    toxic: tuple[dict[int, float], float] = ({}, -np.inf),
+) -> Column:
     """Measures, score and verdict of a text, as one struct."""
     listed = ",".join(f"{w:.5f}" for w in weights)
     # A foldable expression: Spark turns it into one constant array.
@@ -148,6 +211,7 @@ def quality_of(text: Column, weights: np.ndarray, least_score: float = LEAST_SCO
                 F.aggregate(
                     buckets_of(h, len(weights)), F.lit(0.0), lambda total, b: total + F.get(table, b)
                 ).alias("total"),
+                is_toxic(words, toxic).alias("toxic"),
             ),
         )
 
@@ -162,7 +226,7 @@ def quality_of(text: Column, weights: np.ndarray, least_score: float = LEAST_SCO
             m["repeated"].alias("n_repeat_words"),
             score.alias("score"),
             failed.alias("base_failed"),
-            (~failed & (score >= least_score)).alias("kept"),
+            (~failed & (score >= least_score) & ~m["toxic"]).alias("kept"),
         )
 
     return bind(bind(words_of(text), measured), judged)
@@ -173,12 +237,13 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     score, base_failed (fewer than 50 words, or over half of them in repeated
-    three-word windows) and kept. A missing or empty text has no words, scores 0
+    three-word windows) and kept, which toxic documents are not. A missing or empty text has no words, scores 0
     and fails. Equal rows are judged alike; other columns are ignored.
     """
     weights = bucket_weights(documents, trusted_documents(labels))
     judged = documents.select(
-        F.col("doc_id").cast("long"), quality_of(F.col("text"), weights).alias("quality")
+        F.col("doc_id").cast("long"),
+        quality_of(F.col("text"), weights, toxic=toxic_words(documents, labels)).alias("quality"),
     )
     return judged.select("doc_id", "quality.*")
 
@@ -186,4 +251,4 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, with all their columns."""
     weights = bucket_weights(documents, trusted_documents(labels))
-    return documents.where(quality_of(F.col("text"), weights)["kept"])
+    return documents.where(quality_of(F.col("text"), weights, toxic=toxic_words(documents, labels))["kept"])

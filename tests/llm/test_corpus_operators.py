@@ -125,6 +125,16 @@ def test_quality_measures_and_verdict(spark, documents, texts, no_documents):
     assert quality.judge_documents(no_documents, labels).count() == 0
 
 
+def test_toxic_words_in_ordinary_prose_are_rejected(spark):
+    rng = random.Random(3)
+    # Insults made up for the test, two among a hundred ordinary words.
+    rows = [(i, sentence(rng, 50) + (" Blarghead, you snotwit " if i % 5 == 0 else " ") + sentence(rng, 50)) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(100)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.judge_documents(documents, labels).where("kept").collect()}
+    assert kept == {i for i in range(200) if i % 5}
+
+
 def test_near_duplicates_equal_brute_force(documents, texts, no_documents):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
