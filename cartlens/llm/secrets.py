@@ -1,6 +1,7 @@
 """Secret scans: find credential-like words and tell secrets from look-alikes.
 
-Candidates are long words with digits. A random forest judges each by its length,
+Candidates are long words with digits, and whatever is assigned to a name that announces
+a credential, however short. A random forest judges each by its length,
 its character transitions, how much of it common words cover, the path or source
 it comes from and the words around it. All work uses Spark's own functions and its
 machine-learning library.
@@ -26,6 +27,12 @@ SOURCE_BUCKETS = 32
 _EDGES = r"^[^A-Za-z0-9]+|[^A-Za-z0-9]+$"
 _CUE = r"(?i)(token|key|secret|passw|auth|credential)"
 _ASSIGNED = r"[=:]$"
+#: A credential's name and the sign that assigns to it, at the end of the words before or at a word's start.
+_NAME = r"[\w.-]*(?:token|key|secret|passw|auth|credential)[\w.-]*[\"'`\]]*"
+_NAMED_BEFORE = rf"(?i){_NAME} ?:?[=:]$"
+_NAMED_WITHIN = rf"(?i)^[^\w=:]*{_NAME}:?[=:]"
+#: What encloses or follows an assigned value without being part of it.
+_QUOTES = r"^[\"'`(\[{<]+|[\"'`)\]}>,;.]+$"
 FEATURES = [
     "length", "digit_share", "upper_share", "class_changes", "distinct_share",
     "covered", "source_bucket", "has_path", "cue_near", "assigned", "quoted",
@@ -57,7 +64,12 @@ def find_candidates(documents: DataFrame, dictionary: list[str]) -> DataFrame:
                     F.transform(
                         words,
                         lambda w, i: F.when(
-                            (F.length(w) >= SHORTEST) & w.rlike("[0-9]"),
+                            ((F.length(w) >= SHORTEST) & w.rlike("[0-9]"))
+                            | (w.rlike("[=:]") & w.rlike(_NAMED_WITHIN))
+                            | (
+                                F.coalesce(F.get(words, i - 1), F.lit("")).rlike(_ASSIGNED)
+                                & F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)).rlike(_NAMED_BEFORE)
+                            ),
                             F.struct(
                                 i.alias("word_index"),
                                 w.alias("word"),
@@ -71,8 +83,12 @@ def find_candidates(documents: DataFrame, dictionary: list[str]) -> DataFrame:
         ).alias("c"),
     ).select("doc_id", "source", "c.*")
     # The value may be written as name=value in one word.
-    value = F.regexp_replace(F.regexp_replace("word", r"^[A-Za-z_.-]+[=:]", ""), _EDGES, "")
-    found = found.withColumn("value", value).where(F.length("value") >= SHORTEST)
+    long = F.regexp_replace(F.regexp_replace("word", r"^[A-Za-z_.-]+[=:]", ""), _EDGES, "")
+    named = F.col("before").rlike(_NAMED_BEFORE) | F.col("word").rlike(_NAMED_WITHIN)
+    short = F.regexp_replace(F.regexp_replace("word", _NAMED_WITHIN, ""), _QUOTES, "")
+    is_long = (F.length(long) >= SHORTEST) & F.col("word").rlike("[0-9]")
+    value = F.when(is_long, long).when(named & short.rlike("[A-Za-z0-9]"), short)
+    found = found.withColumn("value", value).where("value IS NOT NULL")
     length = F.length("value")
     lower = F.lower("value")
     listed = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
@@ -93,7 +109,7 @@ def find_candidates(documents: DataFrame, dictionary: list[str]) -> DataFrame:
         F.pmod(F.xxhash64("source"), F.lit(SOURCE_BUCKETS)).cast("double").alias("source_bucket"),
         F.col("word").rlike(r"[/\\].*[/\\]").cast("double").alias("has_path"),
         F.concat_ws(" ", "before", "word").rlike(_CUE).cast("double").alias("cue_near"),
-        (F.col("before").rlike(_ASSIGNED) | F.col("word").rlike("^[A-Za-z_.-]+[=:]"))
+        (F.col("before").rlike(_ASSIGNED) | F.col("word").rlike("^[A-Za-z_.-]+[=:]") | F.col("word").rlike(_NAMED_WITHIN))
         .cast("double")
         .alias("assigned"),
         F.col("word").rlike("[\"'`]").cast("double").alias("quoted"),

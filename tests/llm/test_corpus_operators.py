@@ -229,6 +229,22 @@ def test_secrets_are_told_from_numbers(spark):
     assert all(r.is_secret == (len(r.value) == 40) for r in found)
 
 
+def test_short_and_digit_free_credentials_are_found(spark):
+    rng = random.Random(9)
+    # All credentials are made up for the test.
+    rows = [
+        (i, f'some token = "{rng.getrandbits(160):040x}" and {rng.randrange(10**15, 10**16)} here') for i in range(80)
+    ]
+    told = {
+        100: ('set password = "Tr0ub4dor&3" now', "Tr0ub4dor&3"),
+        101: ("DB_PASSWORD=qwXzRtPlmK; next", "qwXzRtPlmK"),
+        102: ('{"secret": "gUvWkpZxq!"}', "gUvWkpZxq!"),
+    }
+    documents = spark.createDataFrame([*rows, *((i, t) for i, (t, _) in told.items())], "doc_id long, text string")
+    found = secrets.scan_secrets(documents).where("doc_id >= 100").collect()
+    assert {r.doc_id: (r.value, r.is_secret) for r in found} == {i: (v, True) for i, (_, v) in told.items()}
+
+
 def test_language_model_base_score_and_gain(spark, no_documents):
     rng = random.Random(5)
     tongues = [WORDS, [w[::-1] + "o" for w in WORDS]]
