@@ -34,7 +34,7 @@ _ACCOUNT = re.compile(
     r"[ \t]*(?:no\.?|number|nr\.?)?[ \t]*[:#=]?[ \t]*"
     r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9][0-9-]{5,20}[0-9])(?![A-Za-z0-9])"
 )
-_LOGIN = re.compile(r"[^\s:/@]{1,64}:[^\s:/@]{1,64}@[A-Za-z0-9.-]{1,253}")
+_LOGIN = re.compile(r"[^\s:/@]++:[^\s:/@]++@[A-Za-z0-9.-]{1,253}")
 
 SPANS_SCHEMA = "doc_id long, spans array<struct<kind:string,start:long,end:long>>"
 DIGEST_SCHEMA = (

@@ -198,6 +198,12 @@ def test_personal_data_equals_the_plain_patterns():
     assert private.redact(text, private.find_personal_data(text)) == "mail [EMAIL], card [CARD], ip [IP], IBAN: [ACCOUNT]"
 
 
+def test_long_passwords_in_addresses_are_found():
+    password = "Ab9" * 40 + "="  # made up for the test
+    text = f"see ftp://someone:{password}@localhost/files"
+    assert password not in private.redact(text, private.find_personal_data(text))
+
+
 def test_repeated_passages_go_but_the_first(spark):
     passage = " ".join(WORDS) + "\n" + " ".join(reversed(WORDS))
     rows = [(1, f"one\n{passage}\nend"), (2, f"two\n{passage}\nstop"), (3, "end"), (None, passage), (4, None), (5, "")]
