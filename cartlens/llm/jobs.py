@@ -21,6 +21,7 @@ from cartlens.llm import (
     token_counts,
 )
 from cartlens.llm.near_duplicates import near_duplicate_groups
+from cartlens.llm.neighbours import nearest_neighbours
 from cartlens.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -90,3 +91,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model trained on six in seven of them."""
     return language_model.score_documents(corpus_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth vector."""
+    return nearest_neighbours(corpus_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
