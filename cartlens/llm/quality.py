@@ -7,8 +7,8 @@ that long and short documents compare. Every document whose score is under one
 fixed threshold is rejected, as are those that fail the counting rules.
 
 A few toxic words hardly move the mean of an otherwise ordinary text. So words that
-documents labelled toxic hold far more often than others are weighed one by one, and
-a naive Bayes classifier over them rejects toxic documents.
+hardly any document holds but those labelled toxic are listed one by one, and a
+document with one of them is rejected.
 
 All work is done by Spark's own functions. The bucket weights and the toxic words are
 the only data that pass through the driver; their number is limited.
@@ -16,7 +16,7 @@ the only data that pass through the driver; their number is limited.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,14 +25,17 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 #: Trusted documents that the target multinomial is fitted on, at most.
 TRUSTED_DOCUMENTS = 50_000
-#: Corpus n-grams added to the trusted ones, so that rare buckets weigh little.
-PRIOR_NGRAMS = 1_000_000
+#: Corpus n-grams added for each trusted one, so that rare buckets weigh little.
+PRIOR_SHARE = 0.4
 #: Lowest mean log-likelihood ratio per n-gram of a document that is kept.
 LEAST_SCORE = -0.04
 LEAST_WORDS = 50
 #: Labelled documents of either kind that toxic words are learned from, at most.
 TOXIC_LABELS = 50_000
+#: Toxic words, at most; with as many labels as above, about half as many are found.
 MOST_TOXIC_WORDS = 1_000
+#: Share of toxic documents among those with a toxic word, at least.
+LEAST_TOXIC_SHARE = 0.9
 #: Lowest log-likelihood ratio statistic of a toxic word; chance gives it to one word in a million.
 LEAST_EVIDENCE = 24
 
@@ -117,7 +120,7 @@ def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataF
 
 
 def bucket_weights(
-    documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, prior: int = PRIOR_NGRAMS
+    documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, prior_share: float = PRIOR_SHARE
 ) -> np.ndarray:
     """Log-likelihood ratio of trusted text against all text, for each n-gram bucket.
 
@@ -138,26 +141,34 @@ def bucket_weights(
     for row in counted.collect():  # one row per bucket
         everything[row["bucket"]], good[row["bucket"]] = row["all"], row["good"]
     share = np.maximum(everything, 1) / max(everything.sum(), 1)
-    return np.log((good + prior * share) / ((good.sum() + prior) * share))
+    prior = max(prior_share * good.sum(), 1)
+    mixed = good + prior * share
+    # The logarithm of a count is too low on average, by half its relative variance. Few
+    # trusted documents would otherwise give all unseen documents low scores.
+    return np.log(mixed / ((good.sum() + prior) * share)) + good / (2 * mixed**2)
 
 
-def toxic_words(documents: DataFrame, labels: DataFrame, most: int = TOXIC_LABELS) -> tuple[dict[int, float], float]:
-    """Log odds of being toxic that each toxic word's hash adds, and those of a document without any.
+def toxic_words(documents: DataFrame, labels: DataFrame, most: int = TOXIC_LABELS) -> list[int]:
+    """Hashes of words that nearly only documents labelled toxic hold.
 
-    A toxic word occurs in five or more documents labelled toxic, and too often there for
-    chance. Repeats within a document count once. Letter case and edge punctuation do not matter.
+    A toxic word occurs in five or more different toxic texts, and too often there for
+    chance. Copies of a text count once, and so do repeats within it. Letter case and edge
+    punctuation do not matter.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), (F.col("toxic") != 0).cast("int").alias("bad")
     ).groupBy("doc_id").agg(F.max("bad").alias("bad"))
     kinds = [known.where(F.col("bad") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for k in (0, 1)]
-    chosen = documents.select(F.col("doc_id").cast("long"), "text").join(
-        F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id"
+    chosen = (
+        documents.select(F.col("doc_id").cast("long"), "text")
+        .join(F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id")
+        .groupBy("text")
+        .agg(F.max("bad").alias("bad"))
     )
     bad, everything = F.sum("bad"), F.count("*")
     total = chosen.agg(bad.alias("bad"), everything.alias("all")).first()
     if not total["bad"] or total["bad"] == total["all"]:
-        return {}, -np.inf
+        return []
     share = total["bad"] / total["all"]
     words = chosen.select("bad", F.explode(F.array_distinct(plain_hashes(words_of(F.col("text"))))).alias("word"))
     counted = words.groupBy("word").agg(bad.alias("bad"), everything.alias("all")).where("bad >= 5")
@@ -166,13 +177,8 @@ def toxic_words(documents: DataFrame, labels: DataFrame, most: int = TOXIC_LABEL
         F.col("bad") * F.log(F.col("bad") / (F.col("all") * share))
         + F.when(good > 0, good * F.log(good / (F.col("all") * (1 - share)))).otherwise(0.0)
     )
-    found = counted.where((F.col("bad") > F.col("all") * share) & (evidence >= LEAST_EVIDENCE))
-    rows = found.orderBy(evidence.desc(), "word").limit(MOST_TOXIC_WORDS).collect()
-    n_bad, n_good = total["bad"], total["all"] - total["bad"]
-    return {
-        r["word"]: float(np.log((r["bad"] + 0.5) / (n_bad + 1) * (n_good + 1) / (r["all"] - r["bad"] + 0.5)))
-        for r in rows
-    }, float(np.log(n_bad / n_good))
+    found = counted.where((F.col("bad") >= LEAST_TOXIC_SHARE * F.col("all")) & (evidence >= LEAST_EVIDENCE))
+    return [r["word"] for r in found.orderBy(evidence.desc(), "word").limit(MOST_TOXIC_WORDS).collect()]
 
 
 def plain_hashes(words: Column) -> Column:
@@ -180,21 +186,18 @@ def plain_hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(F.lower(F.btrim(w, F.lit(".,;:!?\"'()[]*_")))))
 
 
-def is_toxic(words: Column, toxic: tuple[dict[int, float], float]) -> Column:
-    """Whether the toxic words among ``words`` make a document more likely toxic than not."""
-    odds, start = toxic
-    if not odds:
+def is_toxic(words: Column, toxic: Sequence[int]) -> Column:
+    """Whether one of the toxic words is among ``words``."""
+    if not toxic:
         return F.lit(False)
-    table = F.create_map(*[F.lit(x) for pair in odds.items() for x in pair])
-    found = F.array_intersect(plain_hashes(words), F.array(*[F.lit(w) for w in odds]))
-    return F.aggregate(found, F.lit(start), lambda total, w: total + F.element_at(table, w)) > 0
+    return F.arrays_overlap(plain_hashes(words), F.array(*[F.lit(w) for w in toxic]))
 
 
 def quality_of(
     text: Column,
     weights: np.ndarray,
     least_score: float = LEAST_SCORE,
-    toxic: tuple[dict[int, float], float] = ({}, -np.inf),
+    toxic: Sequence[int] = (),
 ) -> Column:
     """Measures, score and verdict of a text, as one struct."""
     listed = ",".join(f"{w:.5f}" for w in weights)
@@ -237,8 +240,9 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     score, base_failed (fewer than 50 words, or over half of them in repeated
-    three-word windows) and kept, which toxic documents are not. A missing or empty text has no words, scores 0
-    and fails. Equal rows are judged alike; other columns are ignored.
+    three-word windows) and kept, which toxic documents are not. A missing or empty
+    text has no words, scores 0 and fails. Equal rows are judged alike, and copies of
+    the whole corpus change no verdict; other columns are ignored.
     """
     weights = bucket_weights(documents, trusted_documents(labels))
     judged = documents.select(
