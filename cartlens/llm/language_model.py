@@ -192,7 +192,8 @@ def slices_of(before: np.ndarray, often: np.ndarray, documents: np.ndarray, slic
 
     ``often`` says how often that word occurs. What follows a frequent word is spread by
     the word before that, and what follows a very frequent one or starts a document also by
-    ``documents``, a hash of the document's id. The token itself has no say.
+    ``documents``, a hash of the document's text, so that equal texts share all slices. The
+    token itself has no say but through that hash.
     """
     words = before.T.astype(np.uint64)
     often = often.astype(np.uint64)
@@ -275,11 +276,14 @@ def learn_slice(model: Model, tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(logs)
 
 
-def _chunks(frame: pd.DataFrame, size: int = 2_000_000) -> Iterator[tuple[list, list]]:
-    """Ids and token arrays of consecutive documents with about ``size`` tokens in all."""
+def _chunks(frame: pd.DataFrame, size: int = 200_000) -> Iterator[tuple[list, list]]:
+    """Ids and token arrays of consecutive documents with about ``size`` tokens in all.
+
+    An id comes with a hash of the document's text.
+    """
     ids, group, held = [], [], 0
     for doc_id, text in zip(frame.doc_id, frame.text):
-        ids.append(doc_id)
+        ids.append((doc_id, xxhash.xxh3_64_intdigest((text or "").encode().lower())))
         group.append(read_tokens(text))
         held += len(group[-1][0])
         if held >= size:
@@ -298,7 +302,8 @@ def score_texts(documents: DataFrame, model: Model, slices: int) -> DataFrame:
         """Blocks of tokens of one chunk and slice; the first of a chunk also tells about its documents."""
         model, chunk = shared.value, TaskContext.get().partitionId() << 20
         for frame in frames:
-            for ids, read in _chunks(frame):
+            for named, read in _chunks(frame):
+                ids, texts = zip(*named)
                 hashes, endings = map(np.concatenate, zip(*read))
                 sizes = np.array([len(h) for h, _ in read])
                 starts = np.cumsum(sizes) - sizes
@@ -327,8 +332,7 @@ def score_texts(documents: DataFrame, model: Model, slices: int) -> DataFrame:
                     }
                 )
 
-                keys = np.array([0 if pd.isna(i) else int(i) for i in ids], np.int64).view(np.uint64)
-                keys = np.repeat(keys * _FACTORS[3] >> np.uint64(32), sizes)
+                keys = np.repeat(np.array(texts, np.uint64) >> np.uint64(32), sizes)
                 # The token before a document's start is the end of another.
                 slice_of = slices_of(tokens["before"], np.roll(counts, 1), keys, slices)
                 slice_of = slice_of.astype(np.min_scalar_type(slices))
