@@ -23,7 +23,7 @@ WINDOW_WORDS = 10
 #: Words of documents that share an index; a longer document has one of its own.
 SHARD_WORDS = 2_000_000
 #: Characters of benchmark text that are sent to all tasks at once; more goes in blocks.
-BLOCK_CHARACTERS = 30_000_000
+BLOCK_CHARACTERS = 3_000_000
 
 # Words hold digits, letters and everything beyond ASCII; A-Z count as a-z.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -219,16 +219,32 @@ def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
 
 
 def decontaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` with every benchmark phrase cut out of ``text``; other columns unchanged."""
+    """``documents`` with every benchmark phrase cut out of ``text``; other columns unchanged.
+
+    Missing, empty and clean texts stay as they are, and so do all rows, repeated ones
+    included. An empty benchmark or table changes nothing.
+    """
+    blocks = list(_phrase_blocks(benchmark))
+    if len(blocks) == 1:
+        (phrases,) = blocks
 
-    def cleaner(phrases):
         def clean(texts: pd.Series) -> pd.Series:
             found = [x for shard in _shards(list(texts)) for x in search_texts(shard, phrases.value)]
             cut = [cut_words(t, spans) if spans else t for t, (_, spans, _) in zip(texts, found)]
             return pd.Series(cut, dtype=object)
 
-        return F.pandas_udf(clean, "string")
+        return documents.withColumn("text", F.pandas_udf(clean, "string")("text"))
+
+    # Every block searches the original texts; their ranges are merged before the only cut.
+    hits = find_contamination(documents.select(F.lit(0).alias("doc_id"), "text").distinct(), benchmark)
+    hits = hits.where(F.size("spans") > 0).select("text_key", "spans")
+    whole = documents.select(F.struct(*documents.columns).alias("document"), F.xxhash64("text").alias("text_key"))
 
-    for phrases in _phrase_blocks(benchmark):
-        documents = documents.withColumn("text", cleaner(phrases)("text"))
-    return documents
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        ranges = [None if s is None else [(x["start"], x["end"]) for x in s] for s in spans]
+        return pd.Series([cut_words(t, r) if r else t for t, r in zip(texts, ranges)], dtype=object)
+
+    cleaned = F.pandas_udf(cut, "string")("document.text", "spans")
+    return whole.join(hits, "text_key", "left").withColumn("cleaned", cleaned).select(
+        *[F.col("cleaned").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns]
+    )

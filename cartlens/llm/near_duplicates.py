@@ -276,6 +276,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def distinct_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates, all columns unchanged."""
-    copies = near_duplicate_groups(documents, shingle_words).where("NOT kept").select("doc_id")
-    return documents.join(copies.distinct(), "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each group of near duplicates, all columns unchanged.
+
+    Every row counts for itself, so repeated rows go as well, and rows that share a doc_id
+    or have none are compared like others. The first row of a group in storage order stays.
+    Rows whose text is missing or holds no words all stay; an empty table stays empty.
+    """
+    numbered = write_table(
+        documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*documents.columns).alias("document")),
+        new_output_folder(documents.sparkSession, "numbered"),
+    )
+    texts = numbered.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
+    copies = near_duplicate_groups(texts, shingle_words).where("NOT kept").select(F.col("doc_id").alias("row"))
+    return numbered.join(copies, "row", "left_anti").select("document.*")

@@ -140,7 +140,10 @@ def personal_data_spans(documents: DataFrame) -> DataFrame:
 
 
 def redacted_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with personal data in ``text`` replaced; all other columns unchanged."""
+    """``documents`` with personal data in ``text`` replaced; all other columns unchanged.
+
+    Missing, empty and clean texts stay as they are, and so do repeated rows.
+    """
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:

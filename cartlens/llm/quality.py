@@ -142,10 +142,7 @@ def bucket_weights(
         everything[row["bucket"]], good[row["bucket"]] = row["all"], row["good"]
     share = np.maximum(everything, 1) / max(everything.sum(), 1)
     prior = max(prior_share * good.sum(), 1)
-    mixed = good + prior * share
-    # The logarithm of a count is too low on average, by half its relative variance. Few
-    # trusted documents would otherwise give all unseen documents low scores.
-    return np.log(mixed / ((good.sum() + prior) * share)) + good / (2 * mixed**2)
+    return np.log((good + prior * share) / ((good.sum() + prior) * share))
 
 
 def toxic_words(documents: DataFrame, labels: DataFrame, most: int = TOXIC_LABELS) -> list[int]:
@@ -253,6 +250,9 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that :func:`judge_documents` keeps, with all their columns."""
+    """The documents that :func:`judge_documents` keeps, with all their columns.
+
+    Missing and empty texts go; repeated rows stay or go together.
+    """
     weights = bucket_weights(documents, trusted_documents(labels))
     return documents.where(quality_of(F.col("text"), weights, toxic=toxic_words(documents, labels))["kept"])
