@@ -6,9 +6,9 @@ repeated line goes only as part of a run of repeated lines that is long enough.
 
 A passage may also start and end inside lines, and its line breaks may differ. So
 stretches of a fixed number of words are hashed as further units. Where they start
-depends on nearby words alone: of any sixteen neighbouring places, that with the smallest
-hash of its words is taken. Equal passages hence hold equal stretches, and every passage
-of fifteen words more than a stretch holds one. Removed ranges keep their original offsets.
+depends on nearby words alone: of any 25 neighbouring places, that with the smallest hash
+of its words is taken. Equal passages hence hold equal stretches, and every passage of 49
+words or more holds one. Removed ranges keep their original offsets.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from cartlens.sources.storage import new_output_folder, write_table
 #: Words of a stretch, and words that a run of repeated lines must hold to be removed.
 LEAST_WORDS = 25
 #: Neighbouring places of which one starts a stretch.
-PLACES = 16
+PLACES = 25
 #: Tasks that the occurrences of one digest are dealt to.
 SALTS = 8
 
@@ -63,7 +63,8 @@ def stretch_starts(words: list[bytes], length: int) -> np.ndarray:
     if places <= PLACES:
         return np.array([mixed.argmin()])
     least = np.lib.stride_tricks.sliding_window_view(mixed, PLACES).argmin(1)
-    return np.unique(least + np.arange(len(least)))
+    chosen = least + np.arange(len(least))
+    return chosen[np.diff(chosen, prepend=-1) != 0]
 
 
 def split_stretches(text: str, length: int) -> Iterator[tuple[int, int, int, bytes]]:
@@ -77,19 +78,19 @@ def split_stretches(text: str, length: int) -> Iterator[tuple[int, int, int, byt
             yield spans[first][0], spans[first + length - 1][1], length, digest
 
 
-def repeated_ranges(units: list[tuple[int | None, int, int, int]], least_words: int) -> list[tuple[int, int]]:
-    """Ranges to remove, given repeated units (line number or None for a stretch, start, end, words).
+def repeated_ranges(units: list[tuple[int, int, int, int]], least_words: int) -> list[tuple[int, int]]:
+    """Ranges to remove, given repeated units (line number or -1 for a stretch, start, end, words).
 
     All stretches go, and runs of repeated lines with ``least_words`` or more in all.
     """
     runs: list[list[int]] = []
-    for number, start, end, words in sorted(u for u in units if u[0] is not None):
+    for number, start, end, words in sorted(u for u in units if u[0] >= 0):
         if runs and runs[-1][0] == number - 1:
             runs[-1] = [number, runs[-1][1], end, runs[-1][3] + words]
         else:
             runs.append([number, start, end, words])
     ranges = [(start, end) for _, start, end, words in runs if words >= least_words]
-    ranges += [(start, end) for number, start, end, _ in units if number is None]
+    ranges += [(start, end) for number, start, end, _ in units if number < 0]
     joined: list[tuple[int, int]] = []
     for start, end in sorted(ranges):
         if joined and start <= joined[-1][1] + 1:
@@ -129,29 +130,43 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORD
         for frame in frames:
             for first in range(0, len(frame), 500):
                 part = frame.iloc[first : first + 500]
-                rows = []
-                for rank, text_key, text in zip(part["rank"], part.text_key, part.text):
-                    rows += [(rank, text_key, line, *found) for line, found in enumerate(split_lines(text or ""))]
-                    rows += [(rank, text_key, None, *found) for found in split_stretches(text or "", least_words)]
-                units = pd.DataFrame(rows, columns=[*key, "line", "start", "end", "words", "digest"])
-                yield units.astype({"line": "Int32"})
-
-    schema = "rank long, text_key long, line int, start long, end long, words int, digest binary"
+                units, sizes = [], []
+                for text in part.text.fillna(""):
+                    before = len(units)
+                    units += [(line, *found) for line, found in enumerate(split_lines(text))]
+                    units += [(-1, *found) for found in split_stretches(text, least_words)]
+                    sizes.append(len(units) - before)
+                if units:
+                    *columns, digests = zip(*units)
+                    found = pd.DataFrame(dict(zip(("line", "start", "end", "words"), map(np.array, columns))))
+                    found["a"], found["b"] = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+                    for column in key:
+                        found[column] = np.repeat(part[column].to_numpy(), sizes)
+                    yield found
+
     spark = documents.sparkSession
-    found = write_table(
-        keyed.select(*key, "text").mapInPandas(split, schema), new_output_folder(spark, "passages")
-    )
-    firsts = (
-        found.groupBy("digest")
-        .agg(F.min(F.struct(*key, "start")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    )
-    # The occurrences of a very common line are dealt to several tasks.
-    salted = found.withColumn("salt", F.pmod(F.col("text_key"), F.lit(SALTS)).cast("int"))
-    repeated = salted.join(firsts, ["digest", "salt"]).where(F.struct(*key, "start") != F.col("first"))
-    per_document = repeated.groupBy(*key).agg(
-        F.collect_set(F.struct("line", "start", "end", "words")).alias("units")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        return write_table(table, new_output_folder(spark, name))
+
+    def join_digests(units: DataFrame, digests: DataFrame) -> DataFrame:
+        """Join on the digest; the occurrences of a very common one are dealt to several tasks."""
+        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+        salted = units.withColumn("salt", F.pmod(F.col("text_key"), F.lit(SALTS)).cast("int"))
+        return salted.join(digests.withColumn("salt", salts), ["a", "b", "salt"]).drop("salt")
+
+    schema = "rank long, text_key long, line int, start int, end int, words int, a long, b long"
+    found = written(keyed.select(*key, "text").mapInPandas(split, schema), "passages")
+    # Most units occur once; only the others need their places compared.
+    common = found.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
+    common_units = written(join_digests(found, common), "common-passages")
+    place = F.struct(*key, "start")
+    firsts = common_units.groupBy("a", "b").agg(F.min(place).alias("first"))
+    per_document = (
+        join_digests(common_units, firsts)
+        .where(place != F.col("first"))
+        .groupBy(*key)
+        .agg(F.collect_set(F.struct("line", "start", "end", "words")).alias("units"))
     )
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
