@@ -20,6 +20,8 @@ from cartlens.operators.cleaning import missing_cell_summary
 from cartlens.plans import (
     audits,
     baskets,
+    communities,
+    cube,
     customers,
     departments,
     orders,
@@ -27,6 +29,7 @@ from cartlens.plans import (
     prepare,
     repeats,
     rules,
+    sequences,
     summary,
 )
 from cartlens.sources.csv import read_table_csv
@@ -432,6 +435,25 @@ def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.basket_rules(load_tables(spark, folder).order_lines)
 
 
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return sequences.purchase_sequences(t.shop_orders, t.order_lines)
+
+
+def time_to_repurchase(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return sequences.time_to_repurchase(t.shop_orders, t.order_lines, t.products, t.departments)
+
+
+def product_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return communities.product_communities(load_tables(spark, folder).order_lines)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return cube.sales_cube(t.shop_orders, t.order_lines, t.products, t.departments)
+
+
 # Audits -------------------------------------------------------------------
 
 

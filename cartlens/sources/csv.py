@@ -24,6 +24,9 @@ from cartlens.sources.tables import conform
 # How the extracts write a missing value.
 MISSING = "NA"
 
+# Tables with free text, which may hold line breaks. They are small; orders and lines are not.
+FREE_TEXT = {"products", "aisles", "departments"}
+
 
 def read_csv_table(
     spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False
@@ -64,8 +67,7 @@ def read_products_csv(spark: SparkSession, path: str, multi_line: bool = False)
 def read_table_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Any of the five input tables from CSV, by table name.
 
-    Text may hold line breaks, so only files of tables without text are split across tasks.
+    Names may hold line breaks, so a catalogue file is one task. Orders and order lines hold
+    numbers and codes only; their files are split across tasks, however large one is.
     """
-    schema = TABLE_SCHEMAS[name]
-    has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
-    return read_csv_table(spark, path, schema, multi_line=has_text)
+    return read_csv_table(spark, path, TABLE_SCHEMAS[name], multi_line=name in FREE_TEXT)
