@@ -24,9 +24,12 @@ from cartlens.plans import (
     cube,
     customers,
     departments,
+    histories,
     orders,
     pairs,
     prepare,
+    reach,
+    recommendations,
     repeats,
     rules,
     sequences,
@@ -431,6 +434,19 @@ def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the recommendations, and how they compare with the latest orders in ``quality`` beside them."""
+    t = load_tables(spark, folder)
+    out = new_output_folder(spark, "product_recommendations")
+    offered = write_table(
+        recommendations.product_recommendations(t.shop_orders, t.order_lines, t.products),
+        os.path.join(out, "recommendations"),
+    )
+    quality = recommendations.recommendation_quality(offered, t.shop_orders, t.order_lines, t.products)
+    write_table(quality, os.path.join(out, "quality"))
+    return offered
+
+
 def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.basket_rules(load_tables(spark, folder).order_lines)
 
@@ -454,9 +470,41 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     return cube.sales_cube(t.shop_orders, t.order_lines, t.products, t.departments)
 
 
+def add_to_customer_sets(shop_orders: DataFrame, table: str | None = None) -> str:
+    """Write the customers per weekday and hour of an extract, united with those of ``table``.
+
+    Returns the path of the new table. ``table`` stays as it is, and the orders behind it
+    are not read again.
+    """
+    spark = shop_orders.sparkSession
+    sets = reach.customer_sets(shop_orders)
+    if table is not None:
+        sets = reach.unite_sets(spark.read.parquet(table), sets)
+    path = new_output_folder(spark, "customer_sets")
+    write_table(sets, path)
+    return path
+
+
+def customer_reach(spark: SparkSession, table: str) -> DataFrame:
+    """Customers reached in every window of hours, from a table of :func:`add_to_customer_sets`."""
+    return reach.customer_reach(spark.read.parquet(table))
+
+
 # Audits -------------------------------------------------------------------
 
 
+def history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Write everything that contradicts a customer's history, and count it per check.
+
+    The failing orders, customers and lines are in the table ``failures``, the counts beside it.
+    """
+    t = load_tables(spark, folder)
+    out = new_output_folder(spark, "history_audit")
+    items = histories.examined_items(t.shop_orders, t.order_lines)
+    write_table(histories.failing_items(items), os.path.join(out, "failures"))
+    return write_table(histories.check_counts(items), os.path.join(out, "counts"))
+
+
 def missing_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.missing_cell_audit(stored_tables(spark, folder))
 
@@ -488,12 +536,16 @@ def orphan_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # SQL and the full run -----------------------------------------------------
 
-# An analyst's query, run by ``sql_over_tables`` when no text is given: units
-# sold per department, read from the lines and the enriched catalog.
-DEFAULT_ANALYST_SQL = """SELECT p.department_id, p.department, COUNT(o.product_id) AS products_sold
-FROM {order_lines} o JOIN {product_catalog} p ON o.product_id = p.product_id
-GROUP BY p.department_id, p.department
-ORDER BY products_sold DESC"""
+# An analyst's question for when no text is given: in which aisles do people put what they
+# always buy into the cart first, on weekends?
+DEFAULT_ANALYST_SQL = """
+WITH weekend AS (SELECT DISTINCT order_id FROM {clean_orders} WHERE order_dow IN (0, 6))
+SELECT aisle, count_if(reordered = 1) AS repeat_lines,
+       avg(add_to_cart_order) FILTER (WHERE reordered = 1) AS repeat_position,
+       avg(add_to_cart_order) FILTER (WHERE reordered = 0) AS first_time_position
+FROM weekend JOIN {order_lines} USING (order_id) JOIN {product_catalog} USING (product_id)
+GROUP BY aisle
+"""
 
 
 def sql_over_frames(spark: SparkSession, text: str, frames: dict[str, DataFrame]) -> DataFrame:

@@ -205,12 +205,21 @@ def test_estimated_quartiles_are_within_one_percent_of_the_ranks(spark, small_fo
             assert below - slack <= share * len(values) <= up_to + slack
 
 
-def test_default_sql_counts_lines_per_department(spark, small_folder):
+def test_default_analyst_question(spark, small_folder):
     t = load_tables(spark, small_folder)
-    department = {r.product_id: r.department_id for r in t.products.collect()}
-    want = defaultdict(int)
-    for r in t.order_lines.groupBy("product_id").count().collect():
-        if r.product_id in department:
-            want[department[r.product_id]] += r["count"]
-    got = {r.department_id: r.products_sold for r in sql_over_tables(spark, small_folder).collect()}
-    assert got == want
+    names = {a.aisle_id: a.aisle for a in t.aisles.collect()}
+    aisle = {p.product_id: names.get(p.aisle_id) for p in t.products.collect()}
+    weekend = {o.order_id for o in prepare.clean_orders(t.shop_orders).where("order_dow IN (0, 6)").collect()}
+    places = defaultdict(lambda: ([], []))
+    for line in t.order_lines.collect():
+        if line.order_id in weekend and line.product_id in aisle:
+            places[aisle[line.product_id]][line.reordered].append(line.add_to_cart_order)
+
+    def mean(values):
+        return sum(values) / len(values) if values else None
+
+    got = {r.aisle: tuple(r)[1:] for r in sql_over_tables(spark, small_folder).collect()}
+    assert got == {
+        name: (len(again), again and pytest.approx(mean(again)) or None, first and pytest.approx(mean(first)) or None)
+        for name, (first, again) in places.items()
+    }

@@ -36,7 +36,7 @@ def histories(rows) -> dict[int, dict[int, list[tuple]]]:
 def test_purchase_sequences(shop):
     tables, rows = shop
     taken = {u: {p: o[0][0] for p, o in items.items()} for u, items in histories(rows).items()}
-    percent, n = 20, len(taken)
+    percent, n = 30, len(taken)
 
     def followers(path):
         return sum(
