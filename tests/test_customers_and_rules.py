@@ -216,10 +216,10 @@ def test_default_analyst_question(spark, small_folder):
             places[aisle[line.product_id]][line.reordered].append(line.add_to_cart_order)
 
     def mean(values):
-        return sum(values) / len(values) if values else None
+        return pytest.approx(sum(values) / len(values)) if values else None
 
     got = {r.aisle: tuple(r)[1:] for r in sql_over_tables(spark, small_folder).collect()}
-    assert got == {
-        name: (len(again), again and pytest.approx(mean(again)) or None, first and pytest.approx(mean(first)) or None)
-        for name, (first, again) in places.items()
-    }
+    assert got.keys() == places.keys()
+    for name, (first, again) in places.items():
+        lines, repeat_position, first_position = got[name]
+        assert lines == len(again) and repeat_position == mean(again) and first_position == mean(first)
