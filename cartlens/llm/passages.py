@@ -172,12 +172,14 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORD
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts, ranges = [], []
-            for text, units in zip(frame.text, frame.units):
-                gone = [] if units is None else repeated_ranges([tuple(u.values()) for u in units], least_words)
+            for text, *units in zip(frame.text, frame.line, frame.start, frame.end, frame.words):
+                gone = [] if units[0] is None else repeated_ranges(list(zip(*[u.tolist() for u in units])), least_words)
                 texts.append(without(text, gone) if gone else text)
                 ranges.append([{"start": a, "end": b} for a, b in gone])
             yield pd.DataFrame({"doc_id": frame.doc_id.astype("Int64"), "text": texts, "removed": ranges})
 
-    return keyed.join(per_document, key, "left").select("doc_id", "text", "units").mapInPandas(
-        cut, CLEANED_SCHEMA
+    # One array of numbers for each side of a unit: structs would become a dictionary each.
+    listed = keyed.join(per_document, key, "left").select(
+        "doc_id", "text", *[F.col(f"units.{c}").alias(c) for c in ("line", "start", "end", "words")]
     )
+    return listed.mapInPandas(cut, CLEANED_SCHEMA)

@@ -13,14 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How the rank files' vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Longest stretch encoded at once; cuts fall before a space that follows a letter.
-STRETCH = 100_000
+#: Longest stretch encoded at once, about; cuts fall before a space that follows a letter.
+STRETCH = 20_000
 
 COUNTS_SCHEMA = "doc_id long, section int, start long, length long, n_tokens long"
 
@@ -52,13 +53,24 @@ def _stretches(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    """All token ids of a text, also where it holds runs of any length without a cut."""
+    parts = [np.zeros(0, np.int64)]
+    for part in _stretches(text):
+        if len(part) <= 2 * STRETCH:
+            parts.append(np.asarray(encoding.encode_ordinary(part), np.int64))
+        else:
+            # The tokenizer's own matching fails on very long runs, its merging does not.
+            for piece in regex.finditer(PATTERN, part):
+                parts.append(np.asarray(encoding._encode_single_piece(piece.group()), np.int64))
+    return np.concatenate(parts)
+
+
 def section_tokens(
     text: str, limits: list[int], encoding: tiktoken.Encoding, lengths: np.ndarray
 ) -> np.ndarray:
     """Tokens whose first byte lies in each section; ``limits`` are character starts."""
-    ids = np.concatenate(
-        [np.asarray(encoding.encode_ordinary(part), np.int64) for part in _stretches(text)]
-    )
+    ids = token_ids(text, encoding)
     starts = np.cumsum(lengths[ids]) - lengths[ids]
     sizes = [len(text[a:b].encode()) for a, b in zip(limits, [*limits[1:], len(text)])]
     edges = np.concatenate([[0], np.cumsum(sizes)])
