@@ -43,8 +43,9 @@ ENDINGS = 16
 CLASSES = FREQUENT_CLASSES + 2 * ENDINGS
 #: Tokens in a slice, about.
 SLICE_TOKENS = 500_000
-#: A slice has at most two to this power weight rows a layer. Only slices that repeat few contexts exceed it.
-MOST_ROWS_BITS = 20
+#: A slice has at most two to this power weight rows a layer: 340 MB for both layers. Only slices
+#: of more than this many tokens share rows more often.
+MOST_ROWS_BITS = 19
 BATCH = 8192
 RATE = 0.1
 
