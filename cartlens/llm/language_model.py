@@ -27,6 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -277,6 +278,22 @@ def learn_slice(model: Model, tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(logs)
 
 
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    """Tokens field by field, compressed: those of a slice mostly follow the same few words."""
+    fields = [np.ascontiguousarray(tokens[f].T).tobytes() for f in _TOKEN.names]
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(fields))
+
+
+def unpack_tokens(block: bytes) -> np.ndarray:
+    data = zstandard.ZstdDecompressor().decompress(block)
+    tokens, start = np.empty(len(data) // _TOKEN.itemsize, _TOKEN), 0
+    for name in _TOKEN.names:
+        field = tokens[name].T
+        tokens[name] = np.frombuffer(data, field.dtype, field.size, start).reshape(field.shape).T
+        start += field.nbytes
+    return tokens
+
+
 def _chunks(frame: pd.DataFrame, size: int = 200_000) -> Iterator[tuple[list, list]]:
     """Ids and token arrays of consecutive documents with about ``size`` tokens in all.
 
@@ -339,16 +356,17 @@ def score_texts(documents: DataFrame, model: Model, slices: int) -> DataFrame:
                 slice_of = slice_of.astype(np.min_scalar_type(slices))
                 order = np.argsort(slice_of, kind="stable")
                 used, first = np.unique(slice_of[order], return_index=True)
-                blocks = [b.tobytes() for b in np.split(tokens[order], first[1:])]
+                blocks = [pack_tokens(b) for b in np.split(tokens[order], first[1:])]
                 told = [pickle.dumps(about)] + [None] * (len(used) - 1)
                 yield pd.DataFrame({"slice": used.astype(int), "chunk": chunk, "block": blocks, "about": told})
                 chunk += 1
 
     def learn(blocks: pd.DataFrame) -> pd.DataFrame:
         blocks = blocks.sort_values("chunk")
-        tokens = np.frombuffer(b"".join(blocks.block), _TOKEN)
+        parts = [unpack_tokens(b) for b in blocks.block]
+        ends = np.cumsum([len(part) for part in parts])
+        tokens = np.concatenate(parts)
         logs = learn_slice(shared.value, tokens)
-        ends = np.cumsum(blocks.block.map(len).to_numpy() // _TOKEN.itemsize)
         sums = []
         for document, value in zip(np.split(tokens["document"], ends[:-1]), np.split(logs, ends[:-1])):
             first = np.flatnonzero(np.diff(document.astype(np.int64), prepend=-1))

@@ -299,3 +299,21 @@ def test_language_model_keeps_many_contexts_apart(spark):
     rows = language_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     held = [r for r in rows if r.held_out]
     assert sum(r.score - r.base_score for r in held) > 0.15 * sum(r.n_tokens for r in held)
+
+
+def test_tokens_survive_packing():
+    rng = np.random.default_rng(9)
+    for n in (1, 2, 1000):
+        tokens = np.empty(n, language_model._TOKEN)
+        for name in tokens.dtype.names:
+            tokens[name] = rng.integers(0, 2, tokens[name].shape) if name == "held" else rng.integers(0, 200, tokens[name].shape)
+        assert (language_model.unpack_tokens(language_model.pack_tokens(tokens)) == tokens).all()
+
+
+def test_equal_texts_score_equally_in_many_slices(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_TOKENS", 2_000)
+    rng = random.Random(10)
+    rows = [(i, sentence(rng, 60)) for i in range(300)] + [(1000 + 7 * i, "alpha beta gamma delta mu nu xi") for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = [r.score for r in language_model.score_documents(documents).where("doc_id >= 1000").collect()]
+    assert len(scores) == 40 and max(scores) - min(scores) < 1e-4
