@@ -44,7 +44,7 @@ ENDINGS = 16
 CLASSES = FREQUENT_CLASSES + 2 * ENDINGS
 #: Tokens in a slice, about.
 SLICE_TOKENS = 500_000
-#: A slice has at most two to this power weight rows a layer: 340 MB for both layers. Only slices
+#: A slice has at most two to this power weight rows a layer: 200 MB for the larger one. Only slices
 #: of more than this many tokens share rows more often.
 MOST_ROWS_BITS = 19
 BATCH = 8192
@@ -260,22 +260,25 @@ def learn_slice(model: Model, tokens: np.ndarray) -> np.ndarray:
     """
     trained = tokens[~tokens["held"]]
     bits = weight_rows_bits(len(trained))
-    classes = np.zeros((1 << bits, CLASSES), np.float32)
-    words = np.zeros((1 << bits, CLASS_WORDS), np.float32)
-    seen_classes, seen_words = np.ones(len(classes)), np.ones(len(words))
-    for target, rows, inner, group, place, inner_rows in _batches(trained, bits):
-        _update(classes, seen_classes, rows, _layer(model.class_bias, classes, rows), target)
+    # The layers don't depend on each other; one after the other they take less memory.
+    weights, seen = np.zeros((1 << bits, CLASSES), np.float32), np.ones(1 << bits)
+    for target, rows, *_ in _batches(trained, bits):
+        _update(weights, seen, rows, _layer(model.class_bias, weights, rows), target)
+    values = np.zeros(len(tokens))
+    for start, (target, rows, *_) in zip(range(0, len(tokens), BATCH), _batches(tokens, bits)):
+        out = _layer(model.class_bias, weights, rows)
+        values[start : start + BATCH] = np.log(out[np.arange(len(target)), target].astype(np.float64))
+
+    del weights
+    weights, seen = np.zeros((1 << bits, CLASS_WORDS), np.float32), np.ones(1 << bits)
+    for _, _, inner, group, place, rows in _batches(trained, bits):
         if len(inner):
-            _update(words, seen_words, inner_rows, _layer(model.word_bias[group], words, inner_rows), place)
-    logs = [np.zeros(0)]
-    for target, rows, inner, group, place, inner_rows in _batches(tokens, bits):
-        out = _layer(model.class_bias, classes, rows)
-        value = np.log(out[np.arange(len(target)), target].astype(np.float64))
+            _update(weights, seen, rows, _layer(model.word_bias[group], weights, rows), place)
+    for start, (_, _, inner, group, place, rows) in zip(range(0, len(tokens), BATCH), _batches(tokens, bits)):
         if len(inner):
-            out = _layer(model.word_bias[group], words, inner_rows)
-            value[inner] += np.log(out[np.arange(len(place)), place].astype(np.float64))
-        logs.append(value)
-    return np.concatenate(logs)
+            out = _layer(model.word_bias[group], weights, rows)
+            values[start + inner] += np.log(out[np.arange(len(place)), place].astype(np.float64))
+    return values
 
 
 def pack_tokens(tokens: np.ndarray) -> bytes:
