@@ -1,11 +1,12 @@
 """Language-model scoring: a hashed maximum-entropy model with class-factored softmax.
 
-The probability of a word is that of its class times that of the word within it.
-Classes of frequent words hold 64 words each; both factors are softmax layers over
-weights of hashed n-gram and skip features of the words before. All rarer words fall
-into classes by their ending, where a word's smoothed share decides. Both layers
-start from the corpus' own frequencies, so that features only have to learn what
-the context adds.
+Frequent words, and classes of rarer words with the same ending, are the leaves of a tree
+of classes with up to sixteen children each. The probability of a leaf is the product of
+those of the classes on the way to it, each a softmax over weights of hashed n-gram and
+skip features of the words before. Frequent leaves lie near the root, so most words take
+two steps. Within a class of rare words, a word's smoothed share decides. Every softmax
+starts from the corpus' own frequencies, so that features only have to learn what the
+context adds.
 
 Word counts cover every training document. The most frequent words go to all tasks;
 the others, however many, are looked up by a join.
@@ -18,6 +19,7 @@ no place ever holds the weights of two slices at once.
 
 from __future__ import annotations
 
+import heapq
 import math
 import pickle
 import zlib
@@ -38,26 +40,27 @@ from cartlens.sources.storage import new_output_folder, write_table
 PARTS, HELD_OUT = 7, 2
 #: Words whose counts every task holds.
 HEAD_WORDS = 250_000
-CLASS_WORDS = FREQUENT_CLASSES = 64
-FREQUENT_WORDS = CLASS_WORDS * FREQUENT_CLASSES
+FREQUENT_WORDS = 4096
 ENDINGS = 16
-CLASSES = FREQUENT_CLASSES + 2 * ENDINGS
+#: Children of a class: their weights fill one cache line.
+WIDTH = 16
 #: Tokens in a slice, about.
 SLICE_TOKENS = 500_000
-#: A slice has at most two to this power weight rows a layer: 200 MB for the larger one. Only slices
-#: of more than this many tokens share rows more often.
-MOST_ROWS_BITS = 19
+#: A slice has at most two to this power weight rows: 64 MB. Only slices of more than half as
+#: many tokens share rows more often.
+MOST_ROWS_BITS = 20
 BATCH = 8192
-RATE = 0.1
+RATE = 0.8
 
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word holds a line end
 _FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64
 )
-#: A token on its way to its slice: three words before, document within the chunk, and what it is.
+#: A token on its way to its slice: three words before, document within the chunk, and its leaf.
 _TOKEN = np.dtype(
-    [("before", np.uint32, 3), ("document", np.uint32), ("target", np.uint8), ("place", np.uint8), ("held", bool)]
+    [("before", np.uint32, 3), ("document", np.uint32), ("leaf", np.uint16), ("held", bool)]
 )
+_ONES = np.ones(WIDTH, np.float32)  # summing rows by a product is faster
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -121,14 +124,16 @@ def frequent_words(counts: DataFrame, most: int = HEAD_WORDS) -> pd.DataFrame:
 
 @dataclass
 class Model:
-    """Head words with their counts and places, and what both layers start from."""
+    """Head words with their counts and ranks, and the tree of classes."""
 
     words: np.ndarray  # sorted hashes of the head words
     counts: np.ndarray
     ranks: np.ndarray  # 0 for the most frequent
     rare_totals: np.ndarray  # smoothed size of each rare class
-    class_bias: np.ndarray
-    word_bias: np.ndarray
+    start: np.ndarray  # log share of each child within its class, one row per class
+    steps: np.ndarray  # classes on the way to each leaf, leaf after leaf
+    children: np.ndarray  # the child taken at each step
+    ends: np.ndarray  # end of each leaf's steps
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Index of each word among the head words, or -1."""
@@ -136,16 +141,40 @@ class Model:
         at[at == len(self.words)] = 0
         return np.where(self.words[at] == hashes, at, -1) if len(self.words) else at - 1
 
-    def classes(self, at: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and its place in a frequent class (0 in others)."""
+    def leaves(self, at: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Leaf of each word: its rank if it is frequent, else the class of its ending."""
         rank = np.where(at >= 0, self.ranks[at], HEAD_WORDS) if len(self.ranks) else at + HEAD_WORDS + 1
-        frequent = rank < FREQUENT_WORDS
-        rare = FREQUENT_CLASSES + endings + ENDINGS * (at < 0)
-        return np.where(frequent, rank // CLASS_WORDS, rare), np.where(frequent, rank % CLASS_WORDS, 0)
+        return np.where(rank < FREQUENT_WORDS, rank, FREQUENT_WORDS + endings + ENDINGS * (at < 0))
+
+
+def class_tree(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tree with the fewest steps on average to leaves of these shares.
+
+    Returns the log shares of each class's children, and for all leaves in turn the
+    classes on the way, the children taken, and where each leaf's steps end.
+    """
+    heap = [(share, leaf) for leaf, share in enumerate(shares)]
+    heap += [(0.0, -1)] * (-(len(heap) - 1) % (WIDTH - 1))  # so that every class is full
+    heapq.heapify(heap)
+    starts, above = [], {}
+    while len(heap) > 1:
+        parts = [heapq.heappop(heap) for _ in range(WIDTH)]
+        total = sum(share for share, _ in parts)
+        above.update({node: (len(starts), child) for child, (_, node) in enumerate(parts)})
+        heapq.heappush(heap, (total, len(shares) + len(starts)))
+        starts.append([math.log(max(share / total, 1e-12)) for share, _ in parts])
+    steps, ends = [], []
+    for node in range(len(shares)):
+        while node in above:
+            steps.append(above[node])
+            node = len(shares) + steps[-1][0]
+        ends.append(len(steps))
+    classes, children = np.array(steps).T
+    return np.array(starts, np.float32), classes, children, np.array(ends)
 
 
 def start_model(head: pd.DataFrame, rare: dict[tuple[int, bool], tuple[int, int]]) -> Model:
-    """A model whose layers give each word its smoothed share of the corpus.
+    """A model that gives each word its smoothed share of the corpus.
 
     ``head`` lists word, ending and count by falling count; ``rare`` gives count and
     number of words for each (ending, in head) among all but the frequent words.
@@ -159,15 +188,16 @@ def start_model(head: pd.DataFrame, rare: dict[tuple[int, bool], tuple[int, int]
         totals[0 if in_head else 1, ending] += count + words
     frequent = np.full(FREQUENT_WORDS, 1e-9)
     frequent[: min(size, FREQUENT_WORDS)] = counts[:FREQUENT_WORDS] + 1
-    grouped = frequent.reshape(FREQUENT_CLASSES, CLASS_WORDS)
-    shares = np.concatenate([grouped.sum(axis=1), totals.ravel()])
+    start, steps, children, ends = class_tree(np.concatenate([frequent, totals.ravel()]))
     return Model(
         words=head.word.to_numpy().view(np.uint64)[order],
         counts=counts[order],
         ranks=np.arange(size)[order],
         rare_totals=totals.ravel(),
-        class_bias=np.log(shares / shares.sum()).astype(np.float32),
-        word_bias=np.log(grouped / grouped.sum(axis=1, keepdims=True)).astype(np.float32),
+        start=start,
+        steps=steps,
+        children=children,
+        ends=ends,
     )
 
 
@@ -206,79 +236,62 @@ def slices_of(before: np.ndarray, often: np.ndarray, documents: np.ndarray, slic
     return (key * _FACTORS[2] >> np.uint64(32)) % np.uint64(slices)
 
 
-def _layer(bias: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Softmax of the bias and the weight rows of all features; one row per token."""
-    logits = weights[rows[0]]
-    for row in rows[1:]:
-        logits += weights[row]
-    logits += bias
-    np.exp(logits, out=logits)  # weights and shares are small: no overflow
-    logits *= 1 / logits.sum(axis=1, keepdims=True)
-    return logits
+def _steps(model: Model, tokens: np.ndarray, bits: int) -> Iterator[tuple]:
+    """Batches of tokens: each one's first step, and class, child and weight rows of all steps."""
+    for start in range(0, len(tokens), BATCH):
+        part = tokens[start : start + BATCH]
+        ends = model.ends[part["leaf"]]
+        sizes = np.diff(model.ends, prepend=0)[part["leaf"]]
+        first = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(ends - sizes - first, sizes)
+        classes = model.steps[at]
+        features = context_features(part["before"])[:, np.repeat(np.arange(len(part)), sizes)]
+        mixed = (features ^ classes.astype(np.uint64) * _FACTORS[1]) * _FACTORS[3]
+        yield first, classes, model.children[at], (mixed >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _softmax(start: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Shares of a class's children, given what they start from and the weight rows of all features."""
+    shares = start
+    for row in rows:
+        shares += weights.take(row, axis=0)
+    np.exp(shares, out=shares)  # weights and shares are small: no overflow
+    shares *= (1 / (shares @ _ONES))[:, None]
+    return shares
 
 
-def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, shares: np.ndarray, target: np.ndarray):
+def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, errors: np.ndarray):
     """One gradient step on a batch; rows seen often take smaller steps."""
-    shares[np.arange(len(target)), target] -= 1
-    width, errors = weights.shape[1], shares.ravel().astype(np.float64)
-    columns, places = np.arange(width), np.empty(len(weights), np.int64)
+    # Pairs of weights are added as complex numbers: half as many additions.
+    pairs, columns = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
     for row in rows:
-        counts = np.bincount(row, minlength=len(weights))
-        changed = np.flatnonzero(counts)
-        places[changed] = np.arange(0, len(changed) * width, width)
-        # Summing by cell needs no sort by row.
-        cells = places[row][:, None] + columns
-        gradient = np.bincount(cells.ravel(), errors, len(changed) * width).reshape(-1, width)
-        seen[changed] += counts[changed]
-        step = RATE / np.sqrt(seen[changed] * counts[changed])
-        weights[changed] -= step[:, None] * gradient
-
-
-def _batches(tokens: np.ndarray, bits: int) -> Iterator[tuple]:
-    """Batches of tokens with their weight rows in both layers."""
-    shift = np.uint64(64 - bits)
-    for start in range(0, len(tokens), BATCH):
-        part = tokens[start : start + BATCH]
-        features = context_features(part["before"])
-        target = part["target"].astype(np.int64)
-        inner = np.flatnonzero(target < FREQUENT_CLASSES)
-        group = target[inner]
-        mixed = (features[:, inner] ^ group.astype(np.uint64)) * _FACTORS[3]
-        place = part["place"][inner].astype(np.int64)
-        yield target, (features >> shift).astype(np.int64), inner, group, place, (mixed >> shift).astype(np.int64)
+        before = seen[row]
+        np.add.at(seen, row, np.float32(1))
+        after = seen[row]
+        change = errors * (-RATE / np.sqrt(after * (after - before)))[:, None]
+        np.add.at(pairs, (row[:, None] * (WIDTH // 2) + columns).ravel(), change.view(np.complex64).ravel())
 
 
 def weight_rows_bits(tokens: int) -> int:
     """Two to this power is the number of weight rows for so many tokens to learn from."""
-    return min(max(tokens, 2).bit_length(), MOST_ROWS_BITS)
+    return min(max(tokens, 2).bit_length() + 1, MOST_ROWS_BITS)
 
 
 def learn_slice(model: Model, tokens: np.ndarray) -> np.ndarray:
-    """Train a slice's weights on its tokens that are not held out; log probability of every token.
-
-    For rare words it is that of their class.
-    """
+    """Train a slice's weights on its tokens that are not held out; log probability of every token's leaf."""
     trained = tokens[~tokens["held"]]
     bits = weight_rows_bits(len(trained))
-    # The layers don't depend on each other; one after the other they take less memory.
-    weights, seen = np.zeros((1 << bits, CLASSES), np.float32), np.ones(1 << bits)
-    for target, rows, *_ in _batches(trained, bits):
-        _update(weights, seen, rows, _layer(model.class_bias, weights, rows), target)
-    values = np.zeros(len(tokens))
-    for start, (target, rows, *_) in zip(range(0, len(tokens), BATCH), _batches(tokens, bits)):
-        out = _layer(model.class_bias, weights, rows)
-        values[start : start + BATCH] = np.log(out[np.arange(len(target)), target].astype(np.float64))
-
-    del weights
-    weights, seen = np.zeros((1 << bits, CLASS_WORDS), np.float32), np.ones(1 << bits)
-    for _, _, inner, group, place, rows in _batches(trained, bits):
-        if len(inner):
-            _update(weights, seen, rows, _layer(model.word_bias[group], weights, rows), place)
-    for start, (_, _, inner, group, place, rows) in zip(range(0, len(tokens), BATCH), _batches(tokens, bits)):
-        if len(inner):
-            out = _layer(model.word_bias[group], weights, rows)
-            values[start + inner] += np.log(out[np.arange(len(place)), place].astype(np.float64))
-    return values
+    weights, seen = np.zeros((1 << bits, WIDTH), np.float32), np.ones(1 << bits, np.float32)
+    for _, classes, children, rows in _steps(model, trained, bits):
+        errors = _softmax(model.start[classes], weights, rows)
+        errors[np.arange(len(children)), children] -= 1
+        _update(weights, seen, rows, errors)
+
+    logs = [np.zeros(0)]
+    for first, classes, children, rows in _steps(model, tokens, bits):
+        shares = _softmax(model.start[classes], weights, rows)[np.arange(len(children)), children]
+        logs.append(np.add.reduceat(np.log(shares.astype(np.float64)), first))
+    return np.concatenate(logs)
 
 
 def pack_tokens(tokens: np.ndarray) -> bytes:
@@ -334,12 +347,12 @@ def score_texts(documents: DataFrame, model: Model, slices: int) -> DataFrame:
                 tokens = np.empty(len(hashes), _TOKEN)
                 tokens["before"] = words_before(hashes, starts)
                 tokens["document"] = np.repeat(np.arange(len(ids)), sizes)
-                target, tokens["place"] = model.classes(at, endings.astype(np.int64))
-                tokens["target"], tokens["held"] = target, np.repeat(held, sizes)
+                leaves = model.leaves(at, endings.astype(np.int64))
+                tokens["leaf"], tokens["held"] = leaves, np.repeat(held, sizes)
 
                 smoothed = np.log(counts + 1)
-                rare = model.rare_totals[np.maximum(target - FREQUENT_CLASSES, 0)]
-                within = np.where(target >= FREQUENT_CLASSES, smoothed - np.log(rare), 0)
+                rare = model.rare_totals[np.maximum(leaves - FREQUENT_WORDS, 0)]
+                within = np.where(leaves >= FREQUENT_WORDS, smoothed - np.log(rare), 0)
                 others = np.split(hashes.view(np.int64), starts[1:])
                 about = pd.DataFrame(
                     {
