@@ -392,10 +392,12 @@ def score_texts(documents: DataFrame, model: Model, slices: int) -> DataFrame:
 
     def gather(blocks: pd.DataFrame) -> pd.DataFrame:
         about = pickle.loads(blocks.about.dropna().iloc[0])
+        score = about.pop("score").to_numpy(copy=True)
         for block in blocks.sort_values("slice").block:
             half = len(block) // 2
-            about.loc[np.frombuffer(block[:half], np.uint32), "score"] += np.frombuffer(block[half:], np.float32) / ln10
+            score[np.frombuffer(block[:half], np.uint32)] += np.frombuffer(block[half:], np.float32) / ln10
         about.insert(0, "row", (int(blocks.chunk.iloc[0]) << 22) + np.arange(len(about)))
+        about.insert(len(about.columns) - 1, "score", score)
         return about
 
     form = "slice long, chunk long, block binary, about binary"
