@@ -141,6 +141,12 @@ class Model:
         at[at == len(self.words)] = 0
         return np.where(self.words[at] == hashes, at, -1) if len(self.words) else at - 1
 
+    def names(self, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Short names of words: small numbers for head words, which compress well, hashes for others."""
+        names = hashes.astype(np.uint32) | np.uint32(1 << 31)
+        names[at >= 0] = self.ranks[at[at >= 0]] + 1
+        return names
+
     def leaves(self, at: np.ndarray, endings: np.ndarray) -> np.ndarray:
         """Leaf of each word: its rank if it is frequent, else the class of its ending."""
         rank = np.where(at >= 0, self.ranks[at], HEAD_WORDS) if len(self.ranks) else at + HEAD_WORDS + 1
@@ -201,13 +207,13 @@ def start_model(head: pd.DataFrame, rare: dict[tuple[int, bool], tuple[int, int]
     )
 
 
-def words_before(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The words one, two and three before each token, as short hashes; 0 before a document's start."""
-    n = len(hashes)
+def words_before(names: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The names of the words one, two and three before each token; 0 before a document's start."""
+    n = len(names)
     since = np.arange(n) - np.repeat(starts, np.diff(starts, append=n))
     before = np.zeros((n, 3), np.uint32)
     for k in range(3):
-        before[k + 1 :, k] = hashes[: max(n - k - 1, 0)].astype(np.uint32)
+        before[k + 1 :, k] = names[: max(n - k - 1, 0)]
         before[since <= k, k] = 0
     return before
 
@@ -295,19 +301,14 @@ def learn_slice(model: Model, tokens: np.ndarray) -> np.ndarray:
 
 
 def pack_tokens(tokens: np.ndarray) -> bytes:
-    """Tokens field by field, compressed: those of a slice mostly follow the same few words."""
-    fields = [np.ascontiguousarray(tokens[f].T).tobytes() for f in _TOKEN.names]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(fields))
+    """Tokens byte by byte, all first bytes first, compressed: the higher bytes are mostly equal."""
+    planes = np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, _TOKEN.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes)
 
 
 def unpack_tokens(block: bytes) -> np.ndarray:
-    data = zstandard.ZstdDecompressor().decompress(block)
-    tokens, start = np.empty(len(data) // _TOKEN.itemsize, _TOKEN), 0
-    for name in _TOKEN.names:
-        field = tokens[name].T
-        tokens[name] = np.frombuffer(data, field.dtype, field.size, start).reshape(field.shape).T
-        start += field.nbytes
-    return tokens
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(block), np.uint8)
+    return np.ascontiguousarray(planes.reshape(_TOKEN.itemsize, -1).T).view(_TOKEN).ravel()
 
 
 def _chunks(frame: pd.DataFrame, size: int = 200_000) -> Iterator[tuple[list, list]]:
@@ -345,7 +346,7 @@ def score_texts(documents: DataFrame, model: Model, slices: int) -> DataFrame:
                 counts = np.where(at >= 0, model.counts[at], 0) if len(model.words) else np.zeros(len(at))
                 held = np.array([is_held_out(i) for i in ids])
                 tokens = np.empty(len(hashes), _TOKEN)
-                tokens["before"] = words_before(hashes, starts)
+                tokens["before"] = words_before(model.names(at, hashes), starts)
                 tokens["document"] = np.repeat(np.arange(len(ids)), sizes)
                 leaves = model.leaves(at, endings.astype(np.int64))
                 tokens["leaf"], tokens["held"] = leaves, np.repeat(held, sizes)
