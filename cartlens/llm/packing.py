@@ -4,13 +4,15 @@ Only the histogram of piece lengths decides how sequences are filled, and it has
 most as many entries as a sequence has tokens. A configuration linear program over
 that histogram is solved by multiplicative weights: every round prices the lengths,
 finds by a knapsack dynamic program the best configuration through each length, and
-lowers the price of lengths that are covered often. The solution is rounded down,
-and best fit places what is left. The plan is made once; every piece then finds its
-place from its number among the pieces of its length.
+lowers the price of lengths that are covered often. The solution is rounded up as far
+as there are pieces, and the program is solved again for what is left, as long as that
+costs next to no sequences; best fit places the rest. The plan is made once; every piece
+then finds its place from its number among the pieces of its length.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -26,8 +28,10 @@ from cartlens.sources.storage import new_output_folder, write_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-#: Part of the fractional solution that is rounded; best fit needs some small pieces for gaps.
-ROUNDED = 0.9
+#: Times the program is solved, at most; best fit needs some small pieces for gaps.
+PASSES = 4
+#: How many more sequences than best fit alone a rounded solution may take, as a share.
+TOLERANCE = 0.0005
 Configuration = tuple[int, ...]
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
@@ -87,23 +91,43 @@ def fractional_configurations(
     return uses
 
 
+def round_configurations(
+    left: np.ndarray, capacity: int, rounds: int, rate: float
+) -> tuple[Counter[Configuration], np.ndarray]:
+    """Full sequences by the program's solution, the most used first, and the counts of what is left."""
+    left, plan = left.copy(), Counter()
+    uses = fractional_configurations(left, capacity, rounds, rate)
+    for chosen, share in sorted(uses.items(), key=lambda x: (-x[1], x[0])):
+        needs = Counter(chosen)
+        copies = min(math.ceil(share), *(int(left[n]) // k for n, k in needs.items()))
+        if copies and sum(chosen) == capacity:
+            plan[chosen] += copies
+            for n, k in needs.items():
+                left[n] -= k * copies
+    return plan, left
+
+
 def plan_sequences(
     counts: np.ndarray, capacity: int = SEQUENCE_TOKENS, rounds: int = 16, rate: float = 0.05
 ) -> list[tuple[Configuration, int]]:
     """Configurations and how many sequences use each, holding ``counts[n]`` pieces of length n."""
-    left = counts.astype(np.int64).copy()
-    plan: Counter[Configuration] = Counter()
-    if left.any():
-        uses = fractional_configurations(left, capacity, rounds, rate)
-        for chosen, share in sorted(uses.items(), key=lambda x: (-x[1], x[0])):
-            needs = Counter(chosen)
-            copies = min(int(share * ROUNDED), *(int(left[n]) // k for n, k in needs.items()))
-            if copies and sum(chosen) == capacity:
-                plan[chosen] += copies
-                for n, k in needs.items():
-                    left[n] -= k * copies
-
-    # Best fit, longest first, over groups of equal sequences by their free space.
+    left, placed = counts.astype(np.int64), Counter()
+    plan = best_fit(left, capacity)
+    most = math.ceil(plan.total() * (1 + TOLERANCE))
+    for _ in range(PASSES):
+        if not left.any():
+            break
+        more, rest = round_configurations(left, capacity, rounds, rate)
+        whole = placed + more + best_fit(rest, capacity)
+        if whole.total() > most:
+            break
+        left, placed, plan = rest, placed + more, whole
+    return sorted(plan.items())
+
+
+def best_fit(counts: np.ndarray, capacity: int) -> Counter[Configuration]:
+    """Longest first, each piece where it leaves least space; works on groups of equal sequences."""
+    left, plan = counts, Counter()
     open_by_space: dict[int, Counter[Configuration]] = defaultdict(Counter)
     for length in np.flatnonzero(left)[::-1].tolist():
         rest = int(left[length])
@@ -123,7 +147,7 @@ def plan_sequences(
             rest -= used
     for groups in open_by_space.values():
         plan.update(groups)
-    return sorted(plan.items())
+    return plan
 
 
 def _intervals(plan: list[tuple[Configuration, int]]) -> dict[str, np.ndarray]:

@@ -110,6 +110,24 @@ def test_plan_is_close_to_the_lower_bound():
     assert sum(copies for _, copies in plan) <= 1.02 * (counts * lengths).sum() / 2048 + 1
 
 
+def test_program_places_most_sequences_near_the_lower_bound(monkeypatch):
+    lengths = np.arange(2049)
+    counts = (2e5 / (lengths + 100)).astype(int) * (lengths > 20)
+    by_program = Counter()
+    whole = packing.round_configurations
+
+    def watched(*given):
+        plan, left = whole(*given)
+        by_program.update(plan)
+        return plan, left
+
+    monkeypatch.setattr(packing, "round_configurations", watched)
+    plan = Counter(dict(packing.plan_sequences(counts)))
+    assert plan.total() <= 1.001 * (counts * lengths).sum() / 2048 + 1
+    kept = sum(min(copies, plan[chosen]) for chosen, copies in by_program.items() if len(chosen) > 1)
+    assert kept > 0.5 * sum(copies for chosen, copies in plan.items() if len(chosen) > 1)
+
+
 def test_quality_measures_and_verdict(spark, documents, texts, no_documents):
     labels = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (5, 0, 1)], "doc_id long, quality int, toxic int")
     got = {r.doc_id: r for r in quality.judge_documents(documents, labels).collect()}
