@@ -23,8 +23,10 @@ import heapq
 import math
 import pickle
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -70,9 +72,11 @@ def is_held_out(doc_id) -> bool:
     return zlib.crc32(name.encode()) % PARTS == HELD_OUT
 
 
-def read_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the text's lower-cased words and a final end, and the ending class of each."""
-    data = (text or "").encode().lower()
+def read_tokens(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a lower-cased text and a final end, and the ending class of each.
+
+    Both depend on the word alone, not on the kind of white space before it.
+    """
     words = data.split()
     hashes = np.empty(len(words) + 1, np.uint64)
     hashes[:-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -82,26 +86,33 @@ def read_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         letters = np.frombuffer(b"  " + data + b" ", np.uint8)
         space = _SPACE[letters]
         last = np.flatnonzero(~space[:-1] & space[1:])
-        code = letters[last].astype(np.uint32) * 31 + letters[last - 1] * np.uint32(7)
+        before = np.where(space[last - 1], np.uint8(32), letters[last - 1])
+        code = letters[last].astype(np.uint32) * 31 + before * np.uint32(7)
         endings[:-1] = (code * np.uint32(2654435761)) >> np.uint32(28)
     return hashes, endings
 
 
+def lower_case(text: str | None) -> bytes:
+    """The text's bytes with A to Z in lower case; none for a missing text."""
+    return (text or "").encode().lower()
+
+
 def count_words(documents: DataFrame) -> DataFrame:
-    """(word, ending, count) over all training documents; words are hashes."""
+    """(word, ending, count) over all training documents, one row per word; words are hashes."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            read = [read_tokens(t) for i, t in zip(frame.doc_id, frame.text) if not is_held_out(i)]
-            if read:
-                hashes, endings = map(np.concatenate, zip(*read))
-                words, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+            texts = [lower_case(t) for i, t in zip(frame.doc_id, frame.text) if not is_held_out(i)]
+            if texts:
+                # Only different words are hashed; the end comes last.
+                counts = Counter(chain.from_iterable(map(bytes.split, texts)))
+                hashes, endings = read_tokens(b" ".join(counts))
                 yield pd.DataFrame(
-                    {"word": words.view(np.int64), "ending": endings[first].astype(int), "count": counts}
+                    {"word": hashes.view(np.int64), "ending": endings.astype(int), "count": [*counts.values(), len(texts)]}
                 )
 
     partial = documents.mapInPandas(count, "word long, ending int, count long")
-    return partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
+    return partial.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
 
 
 def frequent_words(counts: DataFrame, most: int = HEAD_WORDS) -> pd.DataFrame:
@@ -318,8 +329,9 @@ def _chunks(frame: pd.DataFrame, size: int = 200_000) -> Iterator[tuple[list, li
     """
     ids, group, held = [], [], 0
     for doc_id, text in zip(frame.doc_id, frame.text):
-        ids.append((doc_id, xxhash.xxh3_64_intdigest((text or "").encode().lower())))
-        group.append(read_tokens(text))
+        data = lower_case(text)
+        ids.append((doc_id, xxhash.xxh3_64_intdigest(data)))
+        group.append(read_tokens(data))
         held += len(group[-1][0])
         if held >= size:
             yield ids, group

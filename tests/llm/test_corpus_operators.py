@@ -289,6 +289,18 @@ def test_language_model_base_score_and_gain(spark, no_documents):
     assert language_model.score_documents(no_documents).count() == 0
 
 
+def test_language_model_counts_a_short_word_once_whatever_precedes_it(spark):
+    spaces = [" ", "\t", "\n", "\r", "\f", "\v"]
+    texts = [(i, f"one{spaces[i % 6]}a{spaces[i // 6]}I b") for i in range(36)]
+    trained = [i for i, _ in texts if zlib.crc32(str(i).encode()) % 7 != 2]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(12, "doc_id")
+    # Each of the four words and the end is one fifth of the tokens.
+    expected = 5 * math.log10((len(trained) + 1) / (5 * len(trained) + 5 + 1))
+    for row in language_model.score_documents(documents).collect():
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (5, 5, 5 * len(trained))
+        assert row.base_score == pytest.approx(expected)
+
+
 def test_language_model_learns_from_the_word_three_before(spark):
     rng = random.Random(6)
     # Only the word three before tells which of two thousand words comes next.
