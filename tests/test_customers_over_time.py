@@ -66,6 +66,17 @@ def test_contradictions_in_histories(spark):
     assert {tuple(r)[1:] for r in histories.check_counts(none).collect()} == {(0, 0)}
 
 
+def test_sound_histories_are_stored_as_a_number_per_check(spark):
+    orders = [(i, i // 2, "prior", i % 2 + 1, 0, 0, 3.0 if i % 2 else None) for i in range(60)]
+    lines = [(i, 5, 1, i % 2) for i in range(60)]
+    items = histories.examined_items(spark.createDataFrame(orders, ORDERS), spark.createDataFrame(lines, LINES))
+    assert {r.check_name: (r.n, r.failed) for r in items.collect()} == {
+        "first_order_gap": (30, False), "later_order_gap": (30, False), "order_numbers": (30, False),
+        "cart_positions": (60, False), "reordered_unseen": (30, False), "first_time_seen": (30, False),
+    }
+    assert items.count() == 6
+
+
 def test_recommendations_stay_within_groups_of_customers(spark):
     rng = random.Random(5)
     orders, lines = [], []
