@@ -159,3 +159,11 @@ def test_sales_cube(shop):
         pairs = cells[tuple(row)[:6]]
         counts = len(pairs), len({p[0] for p in pairs}), len({p[1] for p in pairs})
         assert tuple(row)[6:] == (*counts, pytest.approx(sum(p[2] for p in pairs) / len(pairs)))
+
+
+def test_sales_cube_reads_the_lines_once(shop, tmp_path):
+    tables, _ = shop
+    tables.order_lines.write.parquet(str(tmp_path / "lines"))
+    lines = tables.order_lines.sparkSession.read.parquet(str(tmp_path / "lines"))
+    got = cube.sales_cube(tables.shop_orders, lines, tables.products, tables.departments)
+    assert not set(lines.inputFiles()) & set(got.inputFiles())
