@@ -113,6 +113,19 @@ def test_predictions_without_anything_to_learn_from(spark):
     ]
 
 
+def test_predictions_read_no_products_of_the_lines_again(spark, tmp_path, capsys):
+    shop = spark.createDataFrame(
+        [(1, 1, "prior", 1, 0, 9, None), (2, 1, "train", 2, 0, 9, 3.0)], ORDERS
+    )
+    lines_of(spark, {1: [5, 6], 2: [6, 7]}).write.parquet(str(tmp_path / "lines"))
+    predictions = customers.reorder_prediction(shop, spark.read.parquet(str(tmp_path / "lines")))
+    assert sorted((r.product_id, r.bought) for r in predictions.collect()) == [(5, 0), (6, 1)]
+    capsys.readouterr()
+    predictions.explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema" in plan and "struct<order_id:bigint,product_id:bigint>" not in plan
+
+
 def test_repurchase_cycle(spark):
     # Orders on days 0, 4, 4 (gap missing) and 34; repeated rows must not count.
     shop = spark.createDataFrame(
