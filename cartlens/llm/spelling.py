@@ -63,8 +63,9 @@ def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n): all ordered pairs of ``words`` (word, n) exactly one edit apart."""
     filed = words.select("word", "n", F.explode(_entries(F.col("word"))).alias("e")).select("word", "n", "e.*")
     others = filed.select("key", "added", "longer", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    # Of equally long words, the smaller one comes first; else the shorter one.
-    pairs = filed.where("NOT longer").join(others.where("longer OR NOT added"), ["key", "added"])
+    # Of equally long words, the smaller one comes first; else the shorter one. Every word has
+    # many entries, which its stored size doesn't tell, so entries must not be broadcast.
+    pairs = filed.where("NOT longer").join(others.where("longer OR NOT added").hint("merge"), ["key", "added"])
     pairs = pairs.where("added OR word < near").where(F.levenshtein("word", "near", 1) == 1)
     once = pairs.select("word", "n", "near", "near_n").distinct()
     return once.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from cartlens.llm.spelling import group_spellings
+from cartlens.llm.spelling import group_spellings, near_words
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -57,3 +57,9 @@ def test_a_very_long_text(spark):
     frame = spark.createDataFrame([("basket baskets " * 200_000 + "baskt " + "b" * 100_000,)], "text string")
     got = {r.word: (r.n, r.n_near) for r in group_spellings(frame).collect()}
     assert got == {"basket": (200_000, 1), "baskets": (200_000, 1)}
+
+
+def test_entries_of_words_are_not_broadcast(spark, capsys):
+    near_words(spark.createDataFrame([("basket", 9), ("baskets", 7)], "word string, n long").coalesce(1).checkpoint()).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
