@@ -6,9 +6,11 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.operators import pairs
 from cartlens.operators.heavy_hitters import frequent_keys
 from cartlens.operators.pairs import basket_items, category_pair_counts, pair_counts, top_pairs
 from cartlens.operators.ranking import rank_all, top_k_per_group
@@ -249,3 +251,27 @@ def test_category_pairs_shuffle_lines_by_basket_once(spark, capsys):
     # the per-category totals are not shuffled again before the per-basket list.
     assert plan.count("hashpartitioning(order_id") == 2
     assert "hashpartitioning(order_id#" in plan and "REPARTITION_BY_COL" in plan
+
+
+def test_pairs_are_summed_in_pieces_of_whole_baskets(monkeypatch):
+    monkeypatch.setattr(pairs, "ROWS_AT_ONCE", 7)
+    monkeypatch.setattr(pairs, "PAIRS_AT_ONCE", 5)
+    baskets = {b: range(b % 3, b % 3 + b) for b in range(1, 12)}
+    rows = [{"_b": b, "_x": x, "_n": 1 + x % 2, "_own": 0} for b, items in baskets.items() for x in items]
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=4)
+    got, expected = Counter(), Counter()
+    for batch in pairs._summed_pairs(iter(batches)):
+        for row in batch.to_pylist():
+            got[row["_x1"], row["_x2"]] += row["_pairs"]
+    for items in baskets.values():
+        for x, y in itertools.combinations(items, 2):
+            expected[x, y] += (1 + x % 2) * (1 + y % 2)
+    assert got == expected
+
+
+def test_lines_are_hashed_by_basket_before_they_are_reduced(spark, capsys):
+    df = spark.createDataFrame(random_lines(10), LINE_SCHEMA)
+    pair_counts(df, "order_id", "product_id").explain()
+    plan = capsys.readouterr().out
+    # The plan is printed from its end; nothing is aggregated below the shuffle by basket.
+    assert "Join" not in plan and "Aggregate" not in plan[plan.rindex("hashpartitioning(order_id") :]
