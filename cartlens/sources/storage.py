@@ -39,11 +39,13 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_folder(spark), "cartlens", f"{name}-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back.
 
+    ``options`` are those of the Parquet writer.
+
     The returned DataFrame starts from the files, so later steps do not
     recompute (or depend on) the plan that produced them.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -7,6 +7,7 @@ import math
 import pytest
 
 from cartlens.plans import audits, baskets, departments, orders, pairs, prepare, summary
+from cartlens.sources.tables import load_tables
 from edge_tables import edge_tables
 
 
@@ -203,3 +204,13 @@ def test_strength_is_natural_log(shop):
     cells = pairs.pair_heatmap(shop.order_lines, shop.products).collect()
     for r in cells:
         assert r.strength == pytest.approx(math.log(r.co_occurrence + 1))
+
+
+def test_order_lines_are_not_shuffled_by_product(spark, small_folder, capsys):
+    t = load_tables(spark, small_folder)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100kb")
+    try:
+        prepare.order_line_facts(t.order_lines, t.shop_orders, t.products, t.aisles, t.departments).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(product_id" not in capsys.readouterr().out
