@@ -116,12 +116,15 @@ def basket_department_span(
     """How many orders span each number of distinct known department names, and their share.
 
     Counted over every order in the lines; an order whose products have no
-    known department spans 0. Lines are first reduced to (order, product)
-    rows, which combine map-side, so a huge order is bounded by the catalogue
-    before it reaches one task.
+    known department spans 0. Lines are hashed by order before they are reduced
+    to (order, product) rows: few repeat, so reducing them earlier would fill the
+    memory of the reading tasks.
     """
-    counts = product_line_counts(order_lines.select("order_id", "product_id"), "order_id")
-    named = counts.join(product_departments(products, departments), "product_id", "left")
+    counts = product_line_counts(order_lines.select("order_id", "product_id").repartition("order_id"), "order_id")
+    # Joined one by one, so that each table is known to be small before it is read.
+    named = counts.join(products.select("product_id", "department_id"), "product_id", "left").join(
+        departments, "department_id", "left"
+    )
     # One row per (order, product) now, so an order has at most as many rows
     # as the catalogue has products; hashed by order once, the distinct count's
     # two aggregation levels need no further shuffle.

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from cartlens.plans import audits, baskets, departments, orders, pairs, prepare, summary
+from cartlens.plans import audits, baskets, departments, orders, pairs, prepare, repeats, summary
 from cartlens.sources.tables import load_tables
 from edge_tables import edge_tables
 
@@ -214,3 +214,10 @@ def test_order_lines_are_not_shuffled_by_product(spark, small_folder, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(product_id" not in capsys.readouterr().out
+
+
+def test_department_spans_reduce_lines_after_hashing_them_by_order(spark, small_folder, capsys):
+    t = load_tables(spark, small_folder)
+    repeats.basket_department_span(t.order_lines, t.products, t.departments).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan[plan.rindex("hashpartitioning(order_id") :]
