@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from cartlens.plans import histories, jobs, names, recommendations
@@ -166,3 +167,13 @@ def test_misspelled_names_match_the_nearest_product(spark):
         if edits <= 2:
             want[name] = (match, edits)
     assert {r.typed_name: (r.match_id, r.edits) for r in got} == want and len(want) > 50
+
+
+@pytest.mark.parametrize("products", [1, 9, 700, 5000])
+def test_best_places_are_those_of_a_stable_sort(products):
+    scores = np.random.default_rng(products).integers(0, 50, (30, products)).astype(np.float32)
+    scores[:, : products // 3] = -np.inf
+    row, column = recommendations.best_places(scores, 10)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    assert column.tolist() == best.ravel().tolist()
+    assert row.tolist() == np.repeat(np.arange(30), best.shape[1]).tolist()
