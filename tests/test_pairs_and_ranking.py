@@ -275,3 +275,19 @@ def test_lines_are_hashed_by_basket_before_they_are_reduced(spark, capsys):
     plan = capsys.readouterr().out
     # The plan is printed from its end; nothing is aggregated below the shuffle by basket.
     assert "Join" not in plan and "Aggregate" not in plan[plan.rindex("hashpartitioning(order_id") :]
+
+
+def test_top_pairs_leave_out_rare_items_of_shops_that_sell_different_things(spark, monkeypatch):
+    # Each of six made-up shops sells three products in ten orders and two others in one order.
+    lines = [(100 * s + o, 10 * s + p, p, 0) for s in range(6) for o in range(10) for p in (1, 2, 3)]
+    lines += [(100 * s + 50, 10 * s + p, p, 0) for s in range(6) for p in (4, 5)]
+    paired = []
+
+    def counted(items, *names, count=pairs._counted):
+        paired.append({r.product_id % 10 for r in items.select("product_id").collect()})
+        return count(items, *names)
+
+    monkeypatch.setattr(pairs, "_counted", counted)
+    got = top_pairs(spark.createDataFrame(lines, LINE_SCHEMA), "order_id", "product_id", 2, seed_items=2)
+    assert {tuple(r) for r in got.collect()} == {(1, 2, 10), (1, 3, 10)}
+    assert paired == [{1, 2, 3}]
