@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -167,3 +168,13 @@ def test_sales_cube_reads_the_lines_once(shop, tmp_path):
     lines = tables.order_lines.sparkSession.read.parquet(str(tmp_path / "lines"))
     got = cube.sales_cube(tables.shop_orders, lines, tables.products, tables.departments)
     assert not set(lines.inputFiles()) & set(got.inputFiles())
+
+
+def test_lines_go_to_their_customers_once(shop, capsys):
+    tables, _ = shop
+    sequences.take_ups(tables.shop_orders, tables.order_lines).explain()
+    sequences.time_to_repurchase(tables.shop_orders, tables.order_lines, tables.products, tables.departments).explain()
+    plan = capsys.readouterr().out
+    # Neither customers with products nor orders with products are dealt out a second time.
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\((user_id|order_id)#\d+L?, product_id", plan)
