@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.operators import pairs
+from cartlens.operators import pairs, reshape
 from cartlens.operators.heavy_hitters import frequent_keys
 from cartlens.operators.pairs import basket_items, category_pair_counts, pair_counts, top_pairs
 from cartlens.operators.ranking import rank_all, top_k_per_group
@@ -291,3 +293,34 @@ def test_top_pairs_leave_out_rare_items_of_shops_that_sell_different_things(spar
     got = top_pairs(spark.createDataFrame(lines, LINE_SCHEMA), "order_id", "product_id", 2, seed_items=2)
     assert {tuple(r) for r in got.collect()} == {(1, 2, 10), (1, 3, 10)}
     assert paired == [{1, 2, 3}]
+
+
+def test_larger_tables_are_hashed_into_more_parts(spark, monkeypatch, capsys):
+    lines = random_lines(11)
+    df = spark.createDataFrame(lines, LINE_SCHEMA)
+    monkeypatch.setattr(reshape, "ROWS_PER_PART", len(lines) // 20)
+    got = top_pairs(df, "order_id", "product_id", 10, seed_items=3)
+    rows = [(r.product_id_1, r.product_id_2, r.co_occurrence) for r in got.collect()]
+    assert sorted(rows, key=lambda t: (-t[2], t[0], t[1])) == brute_force_top(lines, 10)
+    pair_counts(df, "order_id", "product_id").explain()
+    parts = re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\)", capsys.readouterr().out)
+    assert parts and all(int(n) >= 20 for n in parts)
+
+
+def test_pairs_take_few_bytes_on_their_way_to_be_totalled():
+    rng = random.Random(12)
+    rows = [{"_b": b, "_x": x, "_n": 1, "_own": 0} for b in range(3000) for x in rng.sample(range(10**6, 10**6 + 2000), 12)]
+    batches = pa.Table.from_pylist(rows).to_batches()
+    packed = list(pairs._packed_pairs(iter(batches), 4))
+    totals = pa.Table.from_batches(pairs._total_pairs(iter(packed), 1))
+    assert pa.compute.sum(totals["_pairs"]).as_py() == 3000 * 12 * 11 // 2
+    assert sum(len(file.as_py()) for batch in packed for file in batch["_sums"]) < 4 * totals.num_rows
+
+
+def test_pairs_in_enough_baskets(spark):
+    lines = random_lines(13)
+    got = pair_counts(
+        spark.createDataFrame(lines, LINE_SCHEMA), "order_id", "product_id", at_least=6, repeats=False
+    )
+    expected = brute_force_pairs({(o, p) for o, p, *_ in lines})
+    assert {(r[0], r[1]): r[2] for r in got.collect()} == {pair: n for pair, n in expected.items() if n >= 6}
