@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.components import connected_components
 from cartlens.operators.pairs import pair_counts
+from cartlens.operators.reshape import part_count, whole_groups
 from cartlens.sources.storage import new_output_folder, write_table
 
 
@@ -22,16 +23,13 @@ def product_companions(order_lines: DataFrame, least_baskets: int = 10) -> DataF
     Products without one have NULLs. Repeated lines and repeated products of a basket count once.
     """
     spark = order_lines.sparkSession
-    items = order_lines.select("order_id", "product_id").where("product_id IS NOT NULL").distinct()
-    items = write_table(items, new_output_folder(spark, "basket-items"))
+    lines = order_lines.select("order_id", "product_id").where("product_id IS NOT NULL")
+    items = whole_groups(lines, "order_id", part_count(order_lines)).distinct()
     held = write_table(
         items.groupBy("product_id").agg(F.count(F.lit(1)).alias("held")), new_output_folder(spark, "held")
     )
-    baskets = items.agg(F.count_distinct("order_id")).first()[0]
-    # Rare products cannot be in enough common baskets, so their pairs are not counted.
-    common = held.where(F.col("held") >= least_baskets)
-    together = pair_counts(items.join(common.select("product_id"), "product_id"), "order_id", "product_id", "both")
-    frequent = together.where(F.col("both") >= least_baskets)
+    baskets = lines.agg(F.count_distinct("order_id")).first()[0]
+    frequent = pair_counts(order_lines, "order_id", "product_id", "both", at_least=least_baskets, repeats=False)
     for side in (1, 2):
         frequent = frequent.join(
             held.select(F.col("product_id").alias(f"product_id_{side}"), F.col("held").alias(f"held_{side}")),
