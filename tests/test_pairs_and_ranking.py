@@ -20,7 +20,7 @@ from cartlens.operators.reshape import column_labels, matrix_to_long, pivot_matr
 from cartlens.sources.csv import read_products_csv
 from cartlens.sources.schemas import ORDER_LINES
 from cartlens.streaming.reports import read_basket_sizes, read_line_stream, start_basket_sizes
-from cartlens.plans.pairs import approx_top_product_pairs, product_pairs
+from cartlens.plans.pairs import approx_top_product_pairs, department_pair_affinity, product_pairs
 from cartlens.sources.tables import read_table
 
 LINE_SCHEMA = "order_id long, product_id long, add_to_cart_order int, reordered int"
@@ -324,3 +324,21 @@ def test_pairs_in_enough_baskets(spark):
     )
     expected = brute_force_pairs({(o, p) for o, p, *_ in lines})
     assert {(r[0], r[1]): r[2] for r in got.collect()} == {pair: n for pair, n in expected.items() if n >= 6}
+
+
+def test_category_pairs_need_no_lines_reduced_before(spark, monkeypatch, capsys):
+    lines = random_lines(14)
+    lines += lines[:20]
+    monkeypatch.setattr(reshape, "ROWS_PER_PART", len(lines) // 20)
+    df = spark.createDataFrame(lines, LINE_SCHEMA)
+    products = spark.createDataFrame([(p, p % 3) for p in range(1, 13)], "product_id long, department_id int")
+    departments = spark.createDataFrame([(0, "a"), (1, "b")], "department_id int, department string")
+    names = {p: {0: "a", 1: "b"}.get(p % 3) for p in range(1, 13)}
+    expected = Counter()
+    for pair, n in brute_force_pairs(lines).items():
+        expected[tuple(sorted((names.get(p) for p in pair), key=lambda c: (c is None, c or "")))] += n
+    affinity = department_pair_affinity(df, products, departments)
+    affinity.explain()
+    parts = re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\)", capsys.readouterr().out)
+    assert len(parts) == 1 and int(parts[0]) >= 20
+    assert {(r[0], r[1]): r[2] for r in affinity.collect()} == dict(expected)
