@@ -21,6 +21,7 @@ from cartlens.sources.csv import read_products_csv
 from cartlens.sources.schemas import ORDER_LINES
 from cartlens.streaming.reports import read_basket_sizes, read_line_stream, start_basket_sizes
 from cartlens.plans.pairs import approx_top_product_pairs, department_pair_affinity, product_pairs
+from cartlens.plans.prepare import basket_facts
 from cartlens.sources.tables import read_table
 
 LINE_SCHEMA = "order_id long, product_id long, add_to_cart_order int, reordered int"
@@ -342,3 +343,17 @@ def test_category_pairs_need_no_lines_reduced_before(spark, monkeypatch, capsys)
     parts = re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\)", capsys.readouterr().out)
     assert len(parts) == 1 and int(parts[0]) >= 20
     assert {(r[0], r[1]): r[2] for r in affinity.collect()} == dict(expected)
+
+
+def test_basket_facts_of_larger_tables_are_counted_in_more_parts(spark, monkeypatch, capsys):
+    lines = random_lines(15)
+    monkeypatch.setattr(reshape, "ROWS_PER_PART", len(lines) // 20)
+    facts = basket_facts(spark.createDataFrame(lines, LINE_SCHEMA))
+    facts.explain()
+    parts = re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\)", capsys.readouterr().out)
+    assert len(parts) == 1 and int(parts[0]) >= 20
+    products = {}
+    for order_id, product_id, *_ in lines:
+        products.setdefault(order_id, []).append(product_id)
+    got = {r.order_id: (r.line_count, r.unique_product_per_order) for r in facts.collect()}
+    assert got == {o: (len(p), len(set(p) - {None})) for o, p in products.items()}
